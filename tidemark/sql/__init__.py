@@ -1,0 +1,2 @@
+"""Reference SQL, in DuckDB's dialect, for queries whose result plain SQL
+over the input tables can state. Tests compare the Spark jobs with it."""

@@ -1,0 +1,143 @@
+"""DuckDB SQL stating the results of the jobs that need no JSON decoding."""
+
+OFFSET_CAST = """
+SELECT topic, "partition", max(CAST(until_offset AS BIGINT)) AS until_offset
+FROM offset_commits GROUP BY topic, "partition"
+"""
+
+OFFSET_HIGH_WATER = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS messages
+FROM click_messages GROUP BY topic, "partition"
+"""
+
+STORED_POSITIONS = """
+SELECT topic, "partition", max(CAST(until_offset AS BIGINT)) AS pos FROM offset_commits GROUP BY ALL
+"""
+
+RESUME_FROM_OFFSETS = f"""
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m."timestampType"
+FROM click_messages m LEFT JOIN ({STORED_POSITIONS}) p USING (topic, "partition")
+WHERE p.pos IS NULL OR m."offset" >= p.pos
+"""
+
+STARTUP_RECOVERY = f"""
+WITH pos AS (
+  SELECT topic, "partition", max(pos) AS pos FROM (
+    SELECT src_topic AS topic, src_partition AS "partition", max(src_offset) + 1 AS pos
+    FROM click_archive GROUP BY ALL
+    UNION ALL {STORED_POSITIONS}) GROUP BY ALL)
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m."timestampType"
+FROM click_messages m LEFT JOIN pos p USING (topic, "partition")
+WHERE p.pos IS NULL OR m."offset" >= p.pos
+"""
+
+CONSUMER_LAG = f"""
+WITH e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset, min("offset") AS least
+           FROM click_messages GROUP BY ALL)
+SELECT e.topic, e."partition", e.end_offset, p.pos AS committed_offset,
+       e.end_offset - coalesce(p.pos, e.least) AS lag
+FROM e LEFT JOIN ({STORED_POSITIONS}) p USING (topic, "partition")
+"""
+
+STARTING_OFFSETS = f"""
+SELECT e.topic, e."partition", coalesce(p.pos, -2) AS start_offset
+FROM (SELECT DISTINCT topic, "partition" FROM click_messages) e
+LEFT JOIN ({STORED_POSITIONS}) p USING (topic, "partition")
+"""
+
+LEDGER_SUMMARY = """
+WITH t AS (SELECT topic, "partition", batch_id, committed_at,
+                  CAST(from_offset AS BIGINT) AS f, CAST(until_offset AS BIGINT) AS u FROM offset_commits),
+base AS (SELECT topic, "partition", count(*) AS "rows", count(DISTINCT batch_id) AS batches,
+                min(f) AS first_offset, max(u) AS until_offset FROM t GROUP BY ALL),
+re AS (SELECT topic, "partition", count(*) FILTER (WHERE n >= 2) AS reruns
+       FROM (SELECT topic, "partition", batch_id, count(DISTINCT committed_at) AS n FROM t GROUP BY ALL) GROUP BY ALL),
+r AS (SELECT DISTINCT topic, "partition", f, u FROM t),
+g AS (SELECT topic, "partition",
+             bool_and(coalesce(f = prev_u, true)) AS chained
+      FROM (SELECT *, lag(u) OVER (PARTITION BY topic, "partition" ORDER BY f, u) AS prev_u FROM r)
+      GROUP BY ALL)
+SELECT base.topic, base."partition", "rows", batches, reruns, first_offset, until_offset, chained AS gap_free
+FROM base JOIN re USING (topic, "partition") JOIN g USING (topic, "partition")
+"""
+
+DEDUPE_MESSAGES = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM click_messages
+"""
+
+PARTITION_LOAD = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM click_messages),
+p AS (SELECT topic, "partition", count(*) AS messages, count(key) AS keyed, count(DISTINCT key) AS distinct_keys
+      FROM d GROUP BY ALL)
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic) AS share FROM p
+"""
+
+STATUS_SCAN = "SELECT userid, lastsessionid, cartamount, lastvisittime FROM user_status"
+
+SERVING_QUERY = """
+SELECT r.request_id, r.user_id, s.userid IS NOT NULL AS found, s.lastsessionid, s.cartamount, s.lastvisittime
+FROM status_lookups r LEFT JOIN user_status s ON s.userid = r.user_id
+"""
+
+ARCHIVE_SCAN = "SELECT * FROM click_archive"
+
+ARCHIVE_COMPACTION = """
+SELECT DISTINCT ON (src_topic, src_partition, src_offset) * FROM click_archive
+"""
+
+SQL_OVER_ARCHIVE = """
+SELECT src_topic AS topic, src_partition AS "partition", max(src_offset) + 1 AS until_offset
+FROM click_archive GROUP BY ALL
+"""
+
+ARCHIVE_DAY_RANGE_QUERY = """
+SELECT dt, event, count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM (SELECT DISTINCT ON (src_topic, src_partition, src_offset) * FROM click_archive
+      WHERE dt BETWEEN DATE '2026-04-25' AND DATE '2026-04-27')
+GROUP BY ALL
+"""
+
+BATCH_STATUS_RECOMPUTE = """
+SELECT user_id, session_id AS last_session_id, cart_amount, make_timestamp(date * 1000) AS last_visit_time
+FROM click_archive WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id
+                           ORDER BY date DESC, src_partition DESC, src_offset DESC, src_topic DESC) = 1
+"""
+
+FILE_REPLAY = """
+SELECT CAST(NULL AS BLOB) AS key, encode(line) AS value, 'replay' AS topic, 0 AS "partition",
+       row_number() OVER (ORDER BY file_modified, file_name, line_no) - 1 AS "offset"
+FROM click_lines
+"""
+
+LANDED_FILE_DUPLICATES = """
+WITH f AS (SELECT file_name, file_modified, count(*) AS "lines",
+                  string_agg(line, chr(10) ORDER BY line_no) AS content
+           FROM click_lines GROUP BY ALL),
+o AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY file_modified, file_name) AS first_file
+      FROM f)
+SELECT file_name, first_file AS duplicate_of, "lines" FROM o WHERE file_name <> first_file
+"""
+
+ORACLES = {
+    "offset_cast": OFFSET_CAST,
+    "offset_high_water": OFFSET_HIGH_WATER,
+    "resume_from_offsets": RESUME_FROM_OFFSETS,
+    "startup_recovery": STARTUP_RECOVERY,
+    "consumer_lag": CONSUMER_LAG,
+    "starting_offsets": STARTING_OFFSETS,
+    "ledger_summary": LEDGER_SUMMARY,
+    "dedupe_messages": DEDUPE_MESSAGES,
+    "partition_load": PARTITION_LOAD,
+    "status_scan": STATUS_SCAN,
+    "serving_query": SERVING_QUERY,
+    "archive_scan": ARCHIVE_SCAN,
+    "archive_compaction": ARCHIVE_COMPACTION,
+    "sql_over_archive": SQL_OVER_ARCHIVE,
+    "archive_day_range_query": ARCHIVE_DAY_RANGE_QUERY,
+    "batch_status_recompute": BATCH_STATUS_RECOMPUTE,
+    "file_replay": FILE_REPLAY,
+    "landed_file_duplicates": LANDED_FILE_DUPLICATES,
+}
