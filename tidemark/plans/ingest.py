@@ -42,16 +42,20 @@ def identified_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified click narrowed to the four status columns."""
-    return status.project_status(identified_clicks(spark, data_dir))
+    session.prepare(spark)
+    clicks = msg.click_columns(spark, data_dir, ["user_id", "session_id", "cart_amount", "date"])
+    return status.project_status(status.identified(clicks))
 
 
 def visit_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click's epoch-millisecond date as an instant."""
-    clicks = decode_clicks(spark, data_dir)
+    session.prepare(spark)
+    clicks = msg.click_columns(spark, data_dir, ["date"])
     return clicks.select(*POSITION_COLUMNS, "date", millis_to_instant(F.col("date")).alias("visit_time"))
 
 
 def event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click's UTC calendar day."""
-    clicks = decode_clicks(spark, data_dir)
+    session.prepare(spark)
+    clicks = msg.click_columns(spark, data_dir, ["date"])
     return clicks.select(*POSITION_COLUMNS, "date", millis_to_utc_day(F.col("date")).alias("dt"))

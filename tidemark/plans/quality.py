@@ -64,5 +64,6 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag of click dates behind broker times, per topic and bucket."""
-    clicks = msg.accepted_clicks(_decoded(spark, data_dir, keep=("timestamp",)), extra=("timestamp",))
+    session.prepare(spark)
+    clicks = msg.click_columns(spark, data_dir, ["date", "timestamp"], extra=("timestamp",))
     return quality.event_lateness(clicks)

@@ -74,11 +74,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("timestamp", "
 def accepted_clicks(decoded: DataFrame, extra: tuple[str, ...] = (), distinct: bool = True) -> DataFrame:
     """Accepted clicks with their position, one row per position.
 
-    ``distinct=False`` keeps copies; use it only where the consumer is
-    insensitive to them (maxima, distinct counts).
+    Copies of a position are identical in every column, so ``distinct``
+    (a hash aggregation) drops them. ``distinct=False`` keeps copies; use it
+    only where the consumer is insensitive to them (maxima, distinct
+    counts), or narrow the rows first with ``click_columns``.
     """
     clicks = decoded.where(F.col("accepted")).select(*CLICK_COLUMNS, *POSITION_COLUMNS, *extra)
-    return clicks.dropDuplicates(POSITION_COLUMNS) if distinct else clicks
+    return clicks.distinct() if distinct else clicks
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
@@ -93,6 +95,19 @@ def clicks(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), dist
     return accepted_clicks(decoded, extra=tuple(extra), distinct=distinct)
 
 
+def click_columns(spark: SparkSession, data_dir: str, columns: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted clicks narrowed to ``columns`` plus the position, each
+    position once.
+
+    Copies of a position are identical, so a plain ``distinct`` over the
+    narrowed rows drops them: a hash aggregation that shuffles only the
+    columns the consumer reads.
+    """
+    narrowed = clicks(spark, data_dir, extra=extra, distinct=False)
+    keep = list(dict.fromkeys([*POSITION_COLUMNS, *columns]))
+    return narrowed.select(*keep).distinct()
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); copies are identical."""
     return messages.dropDuplicates(POSITION)
