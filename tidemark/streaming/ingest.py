@@ -69,13 +69,13 @@ def start_folder_stream(spark: SparkSession, folder: str, out: str, checkpoint:
     """Pick up new files of a landing folder as they appear, one file per
     micro-batch in modification order, and ingest each once."""
     stream = (
-        spark.readStream.option("wholetext", "true").option("maxFilesPerTrigger", "1").text(folder)
+        spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", "1").load(folder)
         .select(F.col("_metadata.file_path").alias("file_name"),
                 F.col("_metadata.file_modification_time").alias("file_modified"), F.col("value").alias("__text"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        body = F.regexp_replace(F.col("__text"), "\n$", "")
+        body = F.regexp_replace(F.col("__text"), "\n\\z", "")
         lines = batch.select("file_name", "file_modified", F.posexplode(F.split(body, "\n")).alias("__pos", "line")) \
             .select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
         ingest_lines(spark, lines, out)
