@@ -74,7 +74,7 @@ def test_folder_ingest_stream_continues_after_restart(spark, odd_dir, table, tmp
     ingest.start_folder_stream(spark, folder, out, cp, available_now=True).awaitTermination()
     land_files(table, folder, names=set(order) - half)
     ingest.start_folder_stream(spark, folder, out, cp, available_now=True).awaitTermination()
-    got = spark.read.schema(ingest.INGESTED).parquet(f"{out}/clicks")
+    got = ingest.read_clicks(spark, out)
     # The stream sees file paths in the folder; compare by the original names.
     got = got.withColumn("file_name", F.regexp_extract("file_name", r"([^/]*)$", 1))
     lines = subset(spark, odd_dir, table).withColumn("file_name", F.regexp_replace("file_name", "/", "_"))

@@ -37,14 +37,17 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 
-# Fields whose JSON kind decides how they are read.
+# Fields with a typing rule.
 TYPED_FIELDS = ("cart_amount", "date", "init_session", "category")
 
-# Text fields are read as STRING: a JSON string gives its content and any
-# other value its compact JSON text. Typed fields are read as VARIANT so
-# that their JSON kind is known.
+# Fields whose JSON kind decides how they are read: they are parsed as
+# VARIANT. All others are parsed as STRING: a JSON string gives its content
+# and any other value its compact JSON text. That is enough for cart_amount
+# and date, which take a number and numeric text alike.
+KIND_FIELDS = ("init_session", "category")
+
 PARSE_SCHEMA = ", ".join(
-    f"{name} {'VARIANT' if name in TYPED_FIELDS else 'STRING'}" for name in CLICK_COLUMNS
+    f"{name} {'VARIANT' if name in KIND_FIELDS else 'STRING'}" for name in CLICK_COLUMNS
 ) + ", _corrupt STRING"
 
 # Valid click dates: 0001-01-01T00:00:00.000Z to 9999-12-31T23:59:59.999Z.
@@ -106,26 +109,16 @@ def _numeric_text(v: Column, kind: Column) -> Column:
 
 
 def _cart_amount(v: Column, kind: Column | None = None) -> tuple[Column, Column]:
-    kind = _kind(v) if kind is None else kind
-    missing = _is_missing(v, kind)
-    number = _is_number(kind)
-    text = _numeric_text(v, kind)
-    value = (
-        F.when(missing, F.lit(0.0))
-        .when(number, F.try_variant_get(v, "$", "double"))
-        .when(text, v.cast("string").try_cast("double"))
-    )
-    ok = missing | number | text
-    return value, ok
+    # ``v`` is the field's text: a number's JSON text or a string's content.
+    missing = v.isNull()
+    numeric = v.rlike(NUMERIC_TEXT)
+    value = F.when(missing, F.lit(0.0)).when(numeric, v.try_cast("double"))
+    return value, missing | numeric
 
 
 def _date(v: Column, kind: Column | None = None) -> tuple[Column, Column]:
-    kind = _kind(v) if kind is None else kind
-    missing = _is_missing(v, kind)
-    exact = (
-        F.when(_is_number(kind), F.try_variant_get(v, "$", "decimal(38,18)"))
-        .when(_numeric_text(v, kind), v.cast("string").try_cast("decimal(38,18)"))
-    )
+    missing = v.isNull()
+    exact = F.when(v.rlike(NUMERIC_TEXT), v.try_cast("decimal(38,18)"))
     # Decimal to long truncates toward zero; overflow gives null.
     truncated = exact.try_cast("bigint")
     in_range = truncated.between(MIN_DATE_MS, MAX_DATE_MS)
@@ -153,7 +146,10 @@ def _category(v: Column, kind: Column | None = None) -> tuple[Column, Column]:
     kind = _kind(v) if kind is None else kind
     missing = _is_missing(v, kind)
     items = F.try_variant_get(v, "$", "array<string>")
-    strings = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(items, lambda x: x.isNotNull())
+    # No null element: ascending sort puts nulls first. (A lambda here would
+    # take the whole decode out of generated code.)
+    has_null = (F.size(items) > 0) & F.try_element_at(F.sort_array(items), F.lit(1)).isNull()
+    strings = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~has_null
     value = F.when(strings, items)
     ok = missing | strings
     return value, ok
@@ -175,17 +171,22 @@ def with_decoded(df: DataFrame, text_col: str, flag: str = "accepted", keep_kind
     kind of each typed field is computed once in the next projection. The
     typed columns are then produced by one generator, which keeps the
     optimizer from copying the parse into every filter or projection that
-    reads them. With ``keep_kinds`` the JSON kind of each typed field is
-    kept as ``kind_<field>`` (null when the key is absent).
+    reads them. With ``keep_kinds`` each typed field gets ``missing_<field>``:
+    true when its key is absent or holds JSON null, before defaults.
     """
     parsed_col = "__parsed"
     keep = [c for c in df.columns if c not in CLICK_COLUMNS and c != flag]
     staged = df.withColumn(parsed_col, parse_fields(F.col(text_col)))
-    kinds = {f"__kind_{name}": _kind(F.col(parsed_col)[name]) for name in TYPED_FIELDS}
+    kinds = {f"__kind_{name}": _kind(F.col(parsed_col)[name]) for name in KIND_FIELDS}
     staged = staged.withColumns(kinds)
     columns, accepted = _decode_from_struct(
-        F.col(text_col), F.col(parsed_col), {n: F.col(f"__kind_{n}") for n in TYPED_FIELDS})
-    extra = [F.col(f"__kind_{n}").alias(f"kind_{n}") for n in TYPED_FIELDS] if keep_kinds else []
+        F.col(text_col), F.col(parsed_col), {n: F.col(f"__kind_{n}") for n in KIND_FIELDS})
+    extra = []
+    if keep_kinds:
+        for n in TYPED_FIELDS:
+            raw = F.col(parsed_col)[n]
+            absent = _is_missing(raw, F.col(f"__kind_{n}")) if n in KIND_FIELDS else raw.isNull()
+            extra.append(absent.alias(f"missing_{n}"))
     decoded = F.struct(*[value.alias(name) for name, value in columns.items()], accepted.alias(flag), *extra)
     return staged.select(*keep, F.inline(F.array(decoded)))
 

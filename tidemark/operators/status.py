@@ -79,6 +79,21 @@ def stored_rows_from_clicks(clicks: DataFrame) -> DataFrame:
     return to_stored_names(status_rows(named_users(clicks)))
 
 
+def winner_rows(clicks: DataFrame) -> DataFrame:
+    """Serving-table rows of non-empty users with the order columns of their
+    newest click, as the status table stores one batch."""
+    values = ["session_id", "cart_amount", *EVENT_ORDER]
+    latest = newest_by(named_users(clicks), ["user_id"], EVENT_ORDER, values)
+    return latest.select(
+        F.col("user_id").alias("userid"),
+        F.col("session_id").alias("lastsessionid"),
+        F.col("cart_amount").alias("cartamount"),
+        millis_to_instant(F.col("date")).alias("lastvisittime"),
+        F.lit(None).cast("bigint").alias("arrival_interval"),
+        *EVENT_ORDER,
+    )
+
+
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The serving table after writing ``incoming`` rows keyed by userid.
 

@@ -41,9 +41,20 @@ def status_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table after upserting each user's newest click."""
-    incoming = status.stored_rows_from_clicks(_clicks(spark, data_dir))
-    return status.upsert(read_stored(spark, data_dir), incoming)
+    """Upsert each user's newest click into the serving table and return the
+    table after the write.
+
+    The table is created from the stored rows; the newest clicks are written
+    as one batch of the table (replacing only that batch's rows, so a
+    retried write changes nothing) and the table is read back resolved.
+    """
+    from tidemark.streaming.status_table import EVENT_TIME, StatusTable
+
+    clicks = _clicks(spark, data_dir)
+    table = StatusTable(spark, f"{session.new_work_dir(spark, 'serving')}/user_status", EVENT_TIME)
+    table.create(read_stored(spark, data_dir))
+    table.write_batch(status.winner_rows(clicks), batch_id=0)
+    return table.read()
 
 
 def status_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,21 +65,39 @@ def ingest_folder(spark: SparkSession, folder: str, out: str) -> IngestResult:
 
 
 def start_folder_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                        available_now: bool = False, trigger: str = "1 minute"):
-    """Pick up new files of a landing folder as they appear, one file per
-    micro-batch in modification order, and ingest each once."""
-    stream = (
-        spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", "1").load(folder)
-        .select(F.col("_metadata.file_path").alias("file_name"),
-                F.col("_metadata.file_modification_time").alias("file_modified"), F.col("value").alias("__text"))
-    )
+                        available_now: bool = False, trigger: str = "1 minute",
+                        max_files_per_trigger: int = 1):
+    """Pick up new files of a landing folder as they appear, in modification
+    order, and ingest each once.
+
+    The checkpoint records which files were taken; each micro-batch writes
+    its clicks (partitioned by dt), its quarantined lines and its file list
+    into its own ``batch_id`` partitions, so a replayed batch replaces its
+    own output and a restart continues with files not yet read. Use an
+    output folder of its own for the stream.
+    """
+    from tidemark.streaming.replay import file_lines, landed_files
+    from tidemark.streaming.speed_layer import _overwrite_batch
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        body = F.regexp_replace(F.col("__text"), "\n\\z", "")
-        lines = batch.select("file_name", "file_modified", F.posexplode(F.split(body, "\n")).alias("__pos", "line")) \
-            .select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
-        ingest_lines(spark, lines, out)
+    out = out.rstrip("/")
 
-    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = file_lines(batch).select(
+            "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
+        decoded = landing.decode_lines(lines).persist()
+        try:
+            _overwrite_batch(landing.accepted_lines(decoded), f"{out}/clicks", batch_id, ("dt",))
+            _overwrite_batch(landing.rejected_lines(decoded), f"{out}/quarantine", batch_id)
+            _overwrite_batch(batch.select("file_name").distinct(), f"{out}/_files", batch_id)
+        finally:
+            decoded.unpersist()
+
+    w = landed_files(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write) \
+        .option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
     return w.start()
+
+
+def read_clicks(spark: SparkSession, out: str) -> DataFrame:
+    """The accepted clicks ingested under ``out``."""
+    return _read_or_empty(spark, f"{out.rstrip('/')}/clicks", INGESTED).select(*INGESTED.fieldNames())

@@ -30,10 +30,12 @@ REPLAYED = T.StructType([
 NEXT = T.StructType([T.StructField("next_offset", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream of whole landed files, oldest first, one per micro-batch."""
+def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of whole landed files, oldest first, ``max_files_per_trigger``
+    per micro-batch (one by default)."""
     return (
-        spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", "1").load(folder)
+        spark.readStream.format("text").option("wholetext", "true")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(folder)
         .select(F.col("_metadata.file_path").alias("file_name"),
                 F.col("_metadata.file_modification_time").alias("file_modified"),
                 F.col("value").alias("text"))
@@ -51,7 +53,8 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                 available_now: bool = False, trigger: str = "5 seconds") -> StreamingQuery:
+                 available_now: bool = False, trigger: str = "5 seconds",
+                 max_files_per_trigger: int = 1) -> StreamingQuery:
     """Replay the landing folder into ``out`` as ordered messages."""
     out = out.rstrip("/")
 
@@ -60,8 +63,8 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
         # batch, so this is a single number.
         earlier = _read_or_empty(spark, f"{out}/_next", NEXT).where(F.col("batch_id") < batch_id)
         base = earlier.agg(F.max("next_offset")).first()[0] or 0
-        # A batch holds one file, so numbering its lines in order keeps one
-        # file in one task.
+        # Files of one batch are numbered in landing order; a batch holds a
+        # bounded number of files.
         order = Window.orderBy("file_modified", "file_name", "pos")
         numbered = file_lines(batch).withColumn("i", F.row_number().over(order) - 1).select(
             F.lit(None).cast("binary").alias("key"),
@@ -77,7 +80,7 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
         finally:
             numbered.unpersist()
 
-    w = landed_files(spark, folder).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = landed_files(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
     return w.start()
 
