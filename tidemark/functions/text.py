@@ -32,9 +32,11 @@ def nfc(text: pd.Series) -> pd.Series:
     return text.str.normalize("NFC")
 
 
-def search_normal_form(query: Column) -> Column:
-    """Unicode NFC, lower-cased, white-space runs made one space, trimmed."""
-    lowered = F.lower(nfc(query))
+def search_normal_form(query: Column, unicode: bool = True) -> Column:
+    """Unicode NFC, lower-cased, white-space runs made one space, trimmed.
+    With ``unicode=False`` the NFC step is skipped; use it only for ASCII
+    text, which NFC leaves unchanged."""
+    lowered = F.lower(nfc(query) if unicode else query)
     return strip_space(F.regexp_replace(lowered, _SPACE_RUN, " "))
 
 

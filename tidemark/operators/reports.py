@@ -132,13 +132,27 @@ def top_n(df: DataFrame, measure: str, label: str, n: int) -> DataFrame:
 
 
 def top_search_queries(clicks: DataFrame, n: int = 20) -> DataFrame:
-    """The most frequent search queries after normalising their text."""
-    q = text.search_normal_form(F.col("search_query"))
+    """The most frequent search queries after normalising their text.
+
+    Clicks are first reduced to (query text, user) pairs with their click
+    counts, and only texts with non-ASCII characters go through Unicode
+    normalisation (NFC leaves ASCII unchanged), so the Python step sees
+    distinct texts of a few rows, not every click.
+    """
+    pairs = (
+        clicks.where(F.col("search_query").isNotNull())
+        .groupBy("search_query", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ascii_only = F.col("search_query").rlike(r"^[\x00-\x7F]*$")
+    normal = (
+        pairs.where(ascii_only).withColumn("query", text.search_normal_form(F.col("search_query"), unicode=False))
+        .unionByName(pairs.where(~ascii_only).withColumn("query", text.search_normal_form(F.col("search_query"))))
+    )
     counted = (
-        clicks.select(q.alias("query"), "user_id")
-        .where(F.col("query").isNotNull() & (F.col("query") != ""))
+        normal.where(F.col("query").isNotNull() & (F.col("query") != ""))
         .groupBy("query")
-        .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("user_id").alias("users"))
+        .agg(F.sum("n").cast("bigint").alias("searches"), F.countDistinct("user_id").alias("users"))
     )
     return top_n(counted, "searches", "query", n).select("rank", "query", "searches", "users")
 
