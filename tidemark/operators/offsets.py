@@ -90,7 +90,7 @@ def starting_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 def starting_offsets_json(rows: list) -> str:
     """Kafka ``startingOffsets`` JSON from collected (topic, partition,
-    start_offset) rows. Only per-partition positions reach the driver."""
+    start_offset) rows. Only per-partition positions reach the Spark driver."""
     import json
 
     spec: dict[str, dict[str, int]] = {}

@@ -59,3 +59,11 @@ def event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     clicks = msg.click_columns(spark, data_dir, ["date"])
     return clicks.select(*POSITION_COLUMNS, "date", millis_to_utc_day(F.col("date")).alias("dt"))
+
+
+# Expected results in DuckDB SQL over the input tables, used by the tests.
+
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM click_messages
+"""

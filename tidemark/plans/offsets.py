@@ -67,3 +67,73 @@ def sql_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     view = f"click_archive_{uuid.uuid4().hex[:8]}"
     arch.createOrReplaceTempView(view)
     return spark.sql(offsets.ARCHIVE_END_SQL.format(view=view))
+
+
+# Expected results in DuckDB SQL over the input tables, used by the tests.
+
+STORED_POSITIONS_SQL = """
+SELECT topic, "partition", max(CAST(until_offset AS BIGINT)) AS pos FROM offset_commits GROUP BY ALL
+"""
+
+GREATEST_STORED_OFFSET_SQL = """
+SELECT topic, "partition", max(CAST(until_offset AS BIGINT)) AS until_offset
+FROM offset_commits GROUP BY topic, "partition"
+"""
+
+END_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS messages
+FROM click_messages GROUP BY topic, "partition"
+"""
+
+MESSAGES_FROM_STORED_POSITIONS_SQL = f"""
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m."timestampType"
+FROM click_messages m LEFT JOIN ({STORED_POSITIONS_SQL}) p USING (topic, "partition")
+WHERE p.pos IS NULL OR m."offset" >= p.pos
+"""
+
+MESSAGES_AFTER_ARCHIVE_AND_LEDGER_SQL = f"""
+WITH pos AS (
+  SELECT topic, "partition", max(pos) AS pos FROM (
+    SELECT src_topic AS topic, src_partition AS "partition", max(src_offset) + 1 AS pos
+    FROM click_archive GROUP BY ALL
+    UNION ALL {STORED_POSITIONS_SQL}) GROUP BY ALL)
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m."timestampType"
+FROM click_messages m LEFT JOIN pos p USING (topic, "partition")
+WHERE p.pos IS NULL OR m."offset" >= p.pos
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset, min("offset") AS least
+           FROM click_messages GROUP BY ALL)
+SELECT e.topic, e."partition", e.end_offset, p.pos AS committed_offset,
+       e.end_offset - coalesce(p.pos, e.least) AS lag
+FROM e LEFT JOIN ({STORED_POSITIONS_SQL}) p USING (topic, "partition")
+"""
+
+STARTING_OFFSETS_SQL = f"""
+SELECT e.topic, e."partition", coalesce(p.pos, -2) AS start_offset
+FROM (SELECT DISTINCT topic, "partition" FROM click_messages) e
+LEFT JOIN ({STORED_POSITIONS_SQL}) p USING (topic, "partition")
+"""
+
+LEDGER_SUMMARY_SQL = """
+WITH t AS (SELECT topic, "partition", batch_id, committed_at,
+                  CAST(from_offset AS BIGINT) AS f, CAST(until_offset AS BIGINT) AS u FROM offset_commits),
+base AS (SELECT topic, "partition", count(*) AS "rows", count(DISTINCT batch_id) AS batches,
+                min(f) AS first_offset, max(u) AS until_offset FROM t GROUP BY ALL),
+re AS (SELECT topic, "partition", count(*) FILTER (WHERE n >= 2) AS reruns
+       FROM (SELECT topic, "partition", batch_id, count(DISTINCT committed_at) AS n FROM t GROUP BY ALL) GROUP BY ALL),
+r AS (SELECT DISTINCT topic, "partition", f, u FROM t),
+g AS (SELECT topic, "partition",
+             bool_and(coalesce(f = prev_u, true)) AS chained
+      FROM (SELECT *, lag(u) OVER (PARTITION BY topic, "partition" ORDER BY f, u) AS prev_u FROM r)
+      GROUP BY ALL)
+SELECT base.topic, base."partition", "rows", batches, reruns, first_offset, until_offset, chained AS gap_free
+FROM base JOIN re USING (topic, "partition") JOIN g USING (topic, "partition")
+"""
+
+ARCHIVE_END_OFFSETS_SQL = """
+SELECT src_topic AS topic, src_partition AS "partition", max(src_offset) + 1 AS until_offset
+FROM click_archive GROUP BY ALL
+"""

@@ -67,3 +67,13 @@ def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     clicks = msg.click_columns(spark, data_dir, ["date", "timestamp"], extra=("timestamp",))
     return quality.event_lateness(clicks)
+
+
+# Expected results in DuckDB SQL over the input tables, used by the tests.
+
+PARTITION_LOAD_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM click_messages),
+p AS (SELECT topic, "partition", count(*) AS messages, count(key) AS keyed, count(DISTINCT key) AS distinct_keys
+      FROM d GROUP BY ALL)
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic) AS share FROM p
+"""

@@ -83,3 +83,13 @@ def status_create_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     table.create(read_stored(spark, data_dir))
     table.create()
     return table.read()
+
+
+# Expected results in DuckDB SQL over the input tables, used by the tests.
+
+STORED_STATUS_SQL = "SELECT userid, lastsessionid, cartamount, lastvisittime FROM user_status"
+
+STATUS_LOOKUPS_SQL = """
+SELECT r.request_id, r.user_id, s.userid IS NOT NULL AS found, s.lastsessionid, s.cartamount, s.lastvisittime
+FROM status_lookups r LEFT JOIN user_status s ON s.userid = r.user_id
+"""
