@@ -62,11 +62,27 @@ def daily_active_users_stream(stream: DataFrame) -> DataFrame:
     return users.groupBy("dt").agg(F.count(F.lit(1)).alias("users"))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state in RocksDB (on local disk, checkpointed)
+    rather than in executor memory, unless another provider was chosen.
+    Applies to queries started afterwards; a query keeps the provider its
+    checkpoint was created with."""
+    if spark.conf.get(PROVIDER, IN_MEMORY) == IN_MEMORY:
+        spark.conf.set(PROVIDER, ROCKSDB)
+
+
 def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
                              trigger: str = "5 seconds") -> StreamingQuery:
     """Keep daily active user counts current: each micro-batch writes the
     days it changed, tagged with the batch id; readers keep each day's
-    latest row (``read_daily_active_users``)."""
+    latest row (``read_daily_active_users``). The (day, user) state lives in
+    RocksDB."""
+    use_rocksdb_state(stream.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch, path, batch_id)
