@@ -62,6 +62,20 @@ def test_event_time_stream_equals_batch_for_any_batching(spark, small_dir, day_f
     assert rows(speed_layer.read_quarantine(spark, paths)) == rows(ingest.rejected_payloads(spark, small_dir))
 
 
+def test_compaction_keeps_the_table(spark, small_dir, day_files, tmp_path):
+    land(day_files, str(tmp_path / "in"))
+    stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), max_files_per_trigger=5)
+    paths = speed_layer.run_speed_layer(spark, stream, str(tmp_path / "out"), stored(spark, small_dir),
+                                        EVENT_TIME, available_now=True, with_archive=False)
+    table = StatusTable(spark, paths.status, EVENT_TIME)
+    before, version = rows(table.read()), table.current
+    table.compact()
+    assert table.current != version
+    assert rows(table.read()) == before
+    # The older version is left in place for readers still using it.
+    assert os.path.isdir(version.replace("file:", ""))
+
+
 def test_ledger_ranges_are_disjoint_and_cover(spark, small_dir, day_files, tmp_path):
     land(day_files, str(tmp_path / "in"))
     stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"))
