@@ -244,3 +244,14 @@ def test_status_mode_diff_and_backward_moves(spark, odd_dir, clicks):
     assert rows(history.status_mode_diff(spark, odd_dir)) == prow(diff)
     want_moves = prow((u, len(m), max(m)) for u, m in moves.items())
     assert rows(history.status_backward_moves(spark, odd_dir)) == want_moves
+
+
+def test_reports_over_the_archive(spark, odd_dir, tmp_path):
+    from tidemark.operators import reports as ops
+    from tidemark.sources import archive
+    from tidemark.sources import messages as msg
+
+    path = str(tmp_path / "archive")
+    archive.append(spark, msg.clicks(spark, odd_dir, distinct=False), path)
+    got = reports.over_archive(spark, path, ops.daily_active_users)
+    assert rows(got) == rows(reports.daily_active_users(spark, odd_dir))

@@ -9,6 +9,20 @@ from tidemark.operators import reports
 from tidemark.sources import messages as msg
 
 
+def over_archive(spark: SparkSession, archive_path: str, report) -> DataFrame:
+    """Run a report of ``tidemark.operators.reports`` over the decoded click
+    archive instead of the message table.
+
+    At scale this is the usual way to run reports: the archive holds each
+    position once, already decoded and columnar, so a report reads only
+    its columns (and only the days it filters on) instead of parsing every
+    payload again. ``report`` is e.g. ``reports.daily_active_users``.
+    """
+    from tidemark.sources import archive
+
+    return report(archive.read_archive(spark, archive_path))
+
+
 def _clicks(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Accepted clicks with the ``columns`` a report reads, each position
     once; without ``columns``, whole clicks with copies kept (for reports

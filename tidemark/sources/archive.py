@@ -50,23 +50,31 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 def append(spark: SparkSession, clicks: DataFrame, path: str) -> int:
     """Append clicks to the archive, each position once, partitioned by dt.
 
-    Positions already archived are skipped (a left anti-join on the
-    position, restricted by the optimizer to the days being written), so a
-    retried append changes nothing. Returns the number of rows written;
-    an empty input writes nothing.
+    Positions already archived are skipped with a left anti-join on the
+    position. The existing archive is read only for the days being written
+    (their list is one row per day), so the check stays proportional to
+    the new data, and a retried append changes nothing. Returns the number
+    of rows written; an empty input writes nothing.
     """
-    rows = with_day(clicks).dropDuplicates(POSITION_COLUMNS)
-    if _path_exists(spark, path):
-        existing = read_archive(spark, path).select("dt", *POSITION_COLUMNS)
-        rows = rows.join(existing, ["dt", *POSITION_COLUMNS], "left_anti")
-    staged = rows.persist()
+    rows = with_day(clicks).distinct().persist()
     try:
-        n = staged.count()
-        if n:
-            # Rebalance by day: few, full files per day, hot days split.
-            (staged.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path))
+        days = [r["dt"] for r in rows.select("dt").distinct().collect()]
+        if not days:
+            return 0
+        fresh = rows
+        if _path_exists(spark, path):
+            existing = read_archive(spark, path).where(F.col("dt").isin(days)).select("dt", *POSITION_COLUMNS)
+            fresh = rows.join(existing, ["dt", *POSITION_COLUMNS], "left_anti")
+        fresh = fresh.persist()
+        try:
+            n = fresh.count()
+            if n:
+                # Rebalance by day: few, full files per day, hot days split.
+                fresh.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
+        finally:
+            fresh.unpersist()
     finally:
-        staged.unpersist()
+        rows.unpersist()
     return n
 
 
@@ -79,7 +87,8 @@ def compact(spark: SparkSession, source: str, target_root: str) -> str:
     readers of ``current`` never see a partial rewrite. Returns the
     published path.
     """
-    rows = read_archive(spark, source).dropDuplicates(POSITION_COLUMNS)
+    # Rows sharing a position are identical, so a hash distinct drops them.
+    rows = read_archive(spark, source).distinct()
     staging = f"{target_root}/_staging-{uuid.uuid4().hex[:12]}"
     rows.hint("rebalance", "dt").write.mode("errorifexists").partitionBy("dt").parquet(staging)
     published = f"{target_root}/current"
@@ -104,7 +113,7 @@ def day_range(archive: DataFrame, first_day: str, last_day: str) -> DataFrame:
 def clicks_per_day_event(archive: DataFrame) -> DataFrame:
     """Clicks and distinct users per stored dt and exact event text."""
     return (
-        archive.dropDuplicates(POSITION_COLUMNS)
+        archive.select(*POSITION_COLUMNS, "dt", "event", "user_id").distinct()
         .groupBy("dt", "event")
         .agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users"))
     )
