@@ -62,6 +62,21 @@ def test_event_time_stream_equals_batch_for_any_batching(spark, small_dir, day_f
     assert rows(speed_layer.read_quarantine(spark, paths)) == rows(ingest.rejected_payloads(spark, small_dir))
 
 
+def test_new_checkpoint_never_overwrites_an_earlier_run(spark, small_dir, day_files, tmp_path):
+    half = len(day_files) // 2
+    paths = speed_layer.SpeedLayerPaths(str(tmp_path / "out"))
+    land(day_files[:half], str(tmp_path / "a"))
+    land(day_files[half:], str(tmp_path / "b"), start=half)
+    for folder, checkpoints in (("a", "cp1"), ("b", "cp2")):
+        stream = speed_layer.envelope_file_stream(spark, str(tmp_path / folder))
+        speed_layer.run_speed_layer(spark, stream, paths.root, stored(spark, small_dir), EVENT_TIME,
+                                    available_now=True, checkpoint_root=str(tmp_path / checkpoints))
+    # Batch ids of the second run start at 0 again; both runs' rows remain.
+    assert rows(StatusTable(spark, paths.status, EVENT_TIME).read()) == rows(batch_event_time(spark, small_dir))
+    archived = speed_layer.read_stream_archive(spark, paths).drop("dt")
+    assert rows(archived) == rows(ingest.decode_clicks(spark, small_dir))
+
+
 def test_compaction_keeps_the_table(spark, small_dir, day_files, tmp_path):
     land(day_files, str(tmp_path / "in"))
     stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), max_files_per_trigger=5)
@@ -115,8 +130,10 @@ def test_restart_and_replayed_batch_change_nothing(spark, small_dir, day_files,
     replay = spark.read.schema(speed_layer.ENVELOPE).parquet(
         f"{tmp_path}/in/day-{half - 1:03d}.parquet")
     last_batch = max(r.batch_id for r in speed_layer.read_ledger(spark, paths).collect())
-    speed_layer.status_batch_writer(spark, paths, EVENT_TIME)(replay, last_batch)
-    speed_layer.archive_batch_writer(paths)(replay, last_batch)
+    status_run = speed_layer.run_id(spark, f"{paths.checkpoints}/status-{EVENT_TIME}")
+    archive_run = speed_layer.run_id(spark, f"{paths.checkpoints}/archive")
+    speed_layer.status_batch_writer(spark, paths, EVENT_TIME, status_run)(replay, last_batch)
+    speed_layer.archive_batch_writer(paths, archive_run)(replay, last_batch)
     land(day_files[half:], str(tmp_path / "in"), start=half)
     stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"))
     speed_layer.run_speed_layer(spark, stream, paths.root, stored(spark, small_dir), EVENT_TIME, available_now=True)

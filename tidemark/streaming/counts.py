@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefn import millis_to_utc_day
-from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, decode_batch
+from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, decode_batch, run_id
 
 EVENT_COUNT_DELTA = T.StructType([
     T.StructField("event", T.StringType()),
@@ -26,11 +26,13 @@ def start_event_counts(stream: DataFrame, path: str, checkpoint: str, available_
     batch replaces its own counts and nothing is counted twice.
     """
 
+    run = run_id(stream.sparkSession, checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         counts = decode_batch(batch).where("accepted").groupBy("event").agg(F.count(F.lit(1)).alias("clicks"))
-        _overwrite_batch(counts, path, batch_id)
+        _overwrite_batch(counts, path, batch_id, run=run)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
@@ -83,9 +85,10 @@ def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, avai
     latest row (``read_daily_active_users``). The (day, user) state lives in
     RocksDB."""
     use_rocksdb_state(stream.sparkSession)
+    run = run_id(stream.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, path, batch_id)
+        _overwrite_batch(batch, path, batch_id, run=run)
 
     w = (daily_active_users_stream(stream).writeStream.outputMode("update")
          .foreachBatch(write).option("checkpointLocation", checkpoint))
@@ -95,6 +98,7 @@ def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, avai
 
 def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField("dt", T.DateType()), T.StructField("users", T.LongType()),
-                           T.StructField("batch_id", T.LongType())])
+                           T.StructField("run", T.StringType()), T.StructField("batch_id", T.LongType())])
     rows = _read_or_empty(spark, path, schema)
-    return rows.groupBy("dt").agg(F.max_by("users", "batch_id").alias("users"))
+    # The latest count of a day within each run; runs are counted apart.
+    return rows.groupBy("dt").agg(F.max_by("users", F.struct("run", "batch_id")).alias("users"))

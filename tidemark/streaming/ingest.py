@@ -72,23 +72,24 @@ def start_folder_stream(spark: SparkSession, folder: str, out: str, checkpoint:
 
     The checkpoint records which files were taken; each micro-batch writes
     its clicks (partitioned by dt), its quarantined lines and its file list
-    into its own ``batch_id`` partitions, so a replayed batch replaces its
+    into its own (``run``, ``batch_id``) partitions, so a replayed batch replaces its
     own output and a restart continues with files not yet read. Use an
     output folder of its own for the stream.
     """
     from tidemark.streaming.replay import file_lines, landed_files
-    from tidemark.streaming.speed_layer import _overwrite_batch
+    from tidemark.streaming.speed_layer import _overwrite_batch, run_id
 
     out = out.rstrip("/")
+    run = run_id(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = file_lines(batch).select(
             "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
         decoded = landing.decode_lines(lines).persist()
         try:
-            _overwrite_batch(landing.accepted_lines(decoded), f"{out}/clicks", batch_id, ("dt",))
-            _overwrite_batch(landing.rejected_lines(decoded), f"{out}/quarantine", batch_id)
-            _overwrite_batch(batch.select("file_name").distinct(), f"{out}/_files", batch_id)
+            _overwrite_batch(landing.accepted_lines(decoded), f"{out}/clicks", batch_id, ("dt",), run=run)
+            _overwrite_batch(landing.rejected_lines(decoded), f"{out}/quarantine", batch_id, run=run)
+            _overwrite_batch(batch.select("file_name").distinct(), f"{out}/_files", batch_id, run=run)
         finally:
             decoded.unpersist()
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.landing import REPLAY_TOPIC
-from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty
+from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
 
 REPLAYED = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -27,7 +27,8 @@ REPLAYED = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
-NEXT = T.StructType([T.StructField("next_offset", T.LongType()), T.StructField("batch_id", T.LongType())])
+NEXT = T.StructType([T.StructField("next_offset", T.LongType()), T.StructField("run", T.StringType()),
+                     T.StructField("batch_id", T.LongType())])
 
 
 def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -57,11 +58,13 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
                  max_files_per_trigger: int = 1) -> StreamingQuery:
     """Replay the landing folder into ``out`` as ordered messages."""
     out = out.rstrip("/")
+    run = run_id(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The next free offset after all earlier batches: one small row per
-        # batch, so this is a single number.
-        earlier = _read_or_empty(spark, f"{out}/_next", NEXT).where(F.col("batch_id") < batch_id)
+        # The next free offset after this run's earlier batches: one small
+        # row per batch, so this is a single number.
+        earlier = _read_or_empty(spark, f"{out}/_next", NEXT).where(
+            (F.col("run") == run) & (F.col("batch_id") < batch_id))
         base = earlier.agg(F.max("next_offset")).first()[0] or 0
         # Files of one batch are numbered in landing order; a batch holds a
         # bounded number of files.
@@ -74,9 +77,9 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
             (F.lit(base) + F.col("i")).cast("bigint").alias("offset"),
         ).persist()
         try:
-            _overwrite_batch(numbered, out, batch_id)
+            _overwrite_batch(numbered, out, batch_id, run=run)
             nxt = numbered.agg(F.coalesce(F.max("offset") + 1, F.lit(base).cast("bigint")).alias("next_offset"))
-            _overwrite_batch(nxt, f"{out}/_next", batch_id)
+            _overwrite_batch(nxt, f"{out}/_next", batch_id, run=run)
         finally:
             numbered.unpersist()
 

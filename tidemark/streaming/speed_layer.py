@@ -2,8 +2,8 @@
 the user-status table, a quarantine for undecodable records and the
 consumed-range ledger.
 
-Every sink is written from ``foreachBatch`` into a ``batch_id`` partition
-with dynamic partition overwrite. A batch that is replayed after a failure
+Every sink is written from ``foreachBatch`` into a (``run``, ``batch_id``)
+partition with dynamic partition overwrite (see ``run_id``). A batch that is replayed after a failure
 (Structured Streaming replays the last uncommitted batch with the same id
 and the same offsets) rewrites exactly its own partitions, so no record is
 lost or applied twice. Copies of one position arrive within one batch (a
@@ -84,10 +84,38 @@ class SpeedLayerPaths:
         self.checkpoints = f"{r}/_checkpoints"
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def run_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the run a checkpoint belongs to.
+
+    Batch ids restart at 0 with a new checkpoint, so outputs are
+    partitioned by (run, batch_id): a restart from the same checkpoint
+    keeps its run id (a replayed batch replaces its own output), and a new
+    checkpoint starts a new run that cannot overwrite an earlier one. The
+    id is created once and kept in a small file inside the checkpoint
+    folder.
+    """
+    import uuid
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/_run_id")
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        out = fs.create(path, False)
+        out.writeUTF(uuid.uuid4().hex)
+        out.close()
+    stream = fs.open(path)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (),
+                     run: str = "0") -> None:
+    (df.withColumn("run", F.lit(run)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols, "batch_id").parquet(path))
+     .partitionBy(*partition_cols, "run", "batch_id").parquet(path))
 
 
 def decode_batch(batch: DataFrame) -> DataFrame:
@@ -124,7 +152,7 @@ def archive_rows(decoded: DataFrame) -> DataFrame:
         *CLICK_COLUMNS, *POSITION_COLUMNS, millis_to_utc_day(F.col("date")).alias("dt"))
 
 
-def status_batch_writer(spark: SparkSession, paths: SpeedLayerPaths, mode: str):
+def status_batch_writer(spark: SparkSession, paths: SpeedLayerPaths, mode: str, run: str = "0"):
     """``foreachBatch`` function of the status branch: quarantine, status
     delta, then the ledger, each replacing only this batch's partition."""
     table = StatusTable(spark, paths.status, mode)
@@ -135,18 +163,18 @@ def status_batch_writer(spark: SparkSession, paths: SpeedLayerPaths, mode: str):
         decoded = decode_batch(batch).persist()
         try:
             rejected = decoded.where(~F.col("accepted")).select(*POSITION_COLUMNS, "value")
-            _overwrite_batch(rejected, paths.quarantine, batch_id)
-            table.write_batch(batch_winners(decoded, mode), batch_id)
+            _overwrite_batch(rejected, paths.quarantine, batch_id, run=run)
+            table.write_batch(batch_winners(decoded, mode), batch_id, run=run)
             # The ledger is written last: a batch is recorded only once its
             # outputs are in place.
-            _overwrite_batch(ledger_rows(batch), paths.ledger, batch_id)
+            _overwrite_batch(ledger_rows(batch), paths.ledger, batch_id, run=run)
         finally:
             decoded.unpersist()
 
     return write
 
 
-def archive_batch_writer(paths: SpeedLayerPaths):
+def archive_batch_writer(paths: SpeedLayerPaths, run: str = "0"):
     """``foreachBatch`` function of the archive branch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +182,7 @@ def archive_batch_writer(paths: SpeedLayerPaths):
             return
         rows = archive_rows(decode_batch(batch))
         # Rebalance by day so each day gets few, full files.
-        _overwrite_batch(rows.hint("rebalance", "dt"), paths.archive, batch_id, ("dt",))
+        _overwrite_batch(rows.hint("rebalance", "dt"), paths.archive, batch_id, ("dt",), run=run)
 
     return write
 
@@ -164,9 +192,10 @@ def start_status_branch(stream: DataFrame, paths: SpeedLayerPaths, mode: str = E
                         name: str | None = None) -> StreamingQuery:
     """Start the status branch (quarantine, status table, ledger)."""
     spark = stream.sparkSession
+    checkpoint = f"{paths.checkpoints}/status-{mode}"
     writer = (
-        stream.writeStream.foreachBatch(status_batch_writer(spark, paths, mode))
-        .option("checkpointLocation", f"{paths.checkpoints}/status-{mode}")
+        stream.writeStream.foreachBatch(status_batch_writer(spark, paths, mode, run_id(spark, checkpoint)))
+        .option("checkpointLocation", checkpoint)
     )
     if name:
         writer = writer.queryName(name)
@@ -177,9 +206,10 @@ def start_status_branch(stream: DataFrame, paths: SpeedLayerPaths, mode: str = E
 def start_archive_branch(stream: DataFrame, paths: SpeedLayerPaths, trigger: str | None = DEFAULT_TRIGGER,
                          available_now: bool = False) -> StreamingQuery:
     """Start the archive branch with its own checkpoint."""
+    checkpoint = f"{paths.checkpoints}/archive"
     writer = (
-        stream.writeStream.foreachBatch(archive_batch_writer(paths))
-        .option("checkpointLocation", f"{paths.checkpoints}/archive")
+        stream.writeStream.foreachBatch(archive_batch_writer(paths, run_id(stream.sparkSession, checkpoint)))
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
@@ -194,15 +224,17 @@ def prepare_status_table(spark: SparkSession, paths: SpeedLayerPaths, initial: D
 
 def run_speed_layer(spark: SparkSession, stream: DataFrame, root: str, initial_status: DataFrame | None = None,
                     mode: str = EVENT_TIME, trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
-                    with_archive: bool = True) -> SpeedLayerPaths:
+                    with_archive: bool = True, checkpoint_root: str | None = None) -> SpeedLayerPaths:
     """Run the whole speed layer over one stream definition.
 
     Both branches read the same source definition and keep their own
-    checkpoints. With ``available_now`` the call returns once everything
+    checkpoints (under ``checkpoint_root``, by default ``<root>/_checkpoints``). With ``available_now`` the call returns once everything
     available has been processed; otherwise it runs until stopped.
     """
     session.prepare(spark)
     paths = SpeedLayerPaths(root)
+    if checkpoint_root:
+        paths.checkpoints = checkpoint_root.rstrip("/")
     prepare_status_table(spark, paths, initial_status, mode)
     queries = [start_status_branch(stream, paths, mode, trigger, available_now)]
     if with_archive:
@@ -247,9 +279,11 @@ def start_capture(stream: DataFrame, path: str, checkpoint: str, available_now:
     """Store the stream's records as they arrive, one partition per batch;
     a replayed batch replaces its own partition."""
 
+    run = run_id(stream.sparkSession, checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            _overwrite_batch(batch, path, batch_id)
+            _overwrite_batch(batch, path, batch_id, run=run)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)

@@ -5,8 +5,8 @@ A version is complete once its ``_COMMITTED`` marker exists, and the
 highest complete version is current. Inside a version:
 
 * ``base/``: a snapshot of stored rows (stored column names);
-* ``delta/batch_id=N/``: the winners of micro-batch ``N``, one row per
-  user, with the columns that order them.
+* ``delta/run=R/batch_id=N/``: the winners of micro-batch ``N`` of
+  stream run ``R``, one row per user, with the columns that order them.
 
 A micro-batch writes only its own winners, replacing its own ``batch_id``
 partition (dynamic partition overwrite), so a retried batch changes
@@ -102,12 +102,13 @@ class StatusTable:
         """Remove every row, keeping the schema: a new, empty version."""
         self._publish(self.spark.createDataFrame([], STORED_STATUS))
 
-    def write_batch(self, winners: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's winners, replacing that batch's partition."""
+    def write_batch(self, winners: DataFrame, batch_id: int, run: str = "0") -> None:
+        """Store one micro-batch's winners, replacing that batch's partition
+        of that run."""
         rows = winners.select(*[F.col(f.name).cast(f.dataType) for f in DELTA.fields if f.name != "batch_id"])
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (rows.withColumn("run", F.lit(run)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.current}/delta"))
+         .partitionBy("run", "batch_id").parquet(f"{self.current}/delta"))
 
     def read(self) -> DataFrame:
         """One row per user, resolved from the snapshot and the deltas."""
