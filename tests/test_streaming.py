@@ -155,5 +155,5 @@ def test_running_counts(spark, small_dir, day_files, tmp_path):
     stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), max_files_per_trigger=2)
     counts.start_daily_active_users(stream, str(tmp_path / "dau"), str(tmp_path / "cp2"), available_now=True) \
         .awaitTermination()
-    dau = reports.daily_active_users(clicks).where("users > 0").select("dt", "users")
+    dau = reports.daily_active_users(clicks).select("dt", "users")
     assert rows(counts.read_daily_active_users(spark, str(tmp_path / "dau"))) == rows(dau)

@@ -56,12 +56,15 @@ def daily_active_users_stream(stream: DataFrame) -> DataFrame:
     from tidemark.sources import messages as msg
 
     decoded = msg.decode_messages(stream, keep=("timestamp",))
-    users = (
-        decoded.where(F.col("accepted") & F.col("user_id").isNotNull() & (F.col("user_id") != ""))
-        .select(millis_to_utc_day(F.col("date")).alias("dt"), "user_id")
+    # Anonymous and empty ids become one null marker per day, so a day with
+    # clicks but no named user still has a row (with 0 users).
+    named = F.when(F.col("user_id") != "", F.col("user_id"))
+    pairs = (
+        decoded.where(F.col("accepted"))
+        .select(millis_to_utc_day(F.col("date")).alias("dt"), named.alias("user_id"))
         .dropDuplicates(["dt", "user_id"])
     )
-    return users.groupBy("dt").agg(F.count(F.lit(1)).alias("users"))
+    return pairs.groupBy("dt").agg(F.count("user_id").alias("users"))
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
