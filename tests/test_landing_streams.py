@@ -91,3 +91,15 @@ def test_starting_offsets_json(spark):
     assert spec == '{"a": {"0": 10, "1": -2}, "b": {"1": 7}}'
     empty = spark.createDataFrame([], "topic string, partition int, until_offset long")
     assert starting_offsets(spark, ["a"], empty) == "earliest"
+
+
+def test_batch_folder_ingest_reads_whole_files(spark, odd_dir, table, tmp_path):
+    folder = str(tmp_path / "landing")
+    land_files(table, folder)
+    result = ingest.ingest_folder(spark, folder, str(tmp_path / "out"))
+    again = ingest.ingest_folder(spark, folder, str(tmp_path / "out"))
+    got = result.accepted.withColumn("file_name", F.regexp_extract("file_name", r"([^/]*)$", 1))
+    lines = subset(spark, odd_dir, table).withColumn("file_name", F.regexp_replace("file_name", "/", "_"))
+    assert rows(got) == rows(landing.accepted_lines(landing.decode_lines(lines)))
+    # A second run finds every file already ingested and adds nothing.
+    assert again.accepted.count() == result.accepted.count()
