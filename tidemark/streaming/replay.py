@@ -11,12 +11,12 @@ before it and replaces its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.landing import REPLAY_TOPIC
+from tidemark.sources.landing import REPLAY_TOPIC, file_bases
 from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
 
 REPLAYED = T.StructType([
@@ -66,15 +66,17 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
         earlier = _read_or_empty(spark, f"{out}/_next", NEXT).where(
             (F.col("run") == run) & (F.col("batch_id") < batch_id))
         base = earlier.agg(F.max("next_offset")).first()[0] or 0
-        # Files of one batch are numbered in landing order; a batch holds a
-        # bounded number of files.
-        order = Window.orderBy("file_modified", "file_name", "pos")
-        numbered = file_lines(batch).withColumn("i", F.row_number().over(order) - 1).select(
+        # Files of the batch in landing order, each starting after the lines
+        # of the files before it; a line's offset adds its position.
+        lines = file_lines(batch)
+        files = lines.groupBy("file_name", "file_modified").agg(F.count(F.lit(1)).alias("n"))
+        bases = file_bases(files).select("file_name", "base")
+        numbered = lines.join(bases, "file_name").select(
             F.lit(None).cast("binary").alias("key"),
             F.col("line").cast("binary").alias("value"),
             F.lit(REPLAY_TOPIC).alias("topic"),
             F.lit(0).alias("partition"),
-            (F.lit(base) + F.col("i")).cast("bigint").alias("offset"),
+            (F.lit(base) + F.col("base") + F.col("pos")).cast("bigint").alias("offset"),
         ).persist()
         try:
             _overwrite_batch(numbered, out, batch_id, run=run)
