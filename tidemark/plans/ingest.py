@@ -26,7 +26,7 @@ def decode_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions whose payload cannot be decoded, with the raw bytes."""
     session.prepare(spark)
-    decoded = msg.decode_messages(msg.read_messages(spark, data_dir), keep=("value",))
+    decoded = msg.decode_messages(msg.spread(msg.read_messages(spark, data_dir)), keep=("value",))
     return msg.rejected_records(decoded)
 
 

@@ -13,7 +13,7 @@ from tidemark.sources import messages as msg
 
 def _decoded(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     session.prepare(spark)
-    return msg.decode_messages(msg.read_messages(spark, data_dir), **kw)
+    return msg.decode_messages(msg.spread(msg.read_messages(spark, data_dir)), **kw)
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

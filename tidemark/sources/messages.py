@@ -24,11 +24,12 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all task slots before CPU-heavy work.
+    """Spread a scanned table over all task slots before CPU-heavy work.
 
     Large inputs already arrive in many scan partitions and pass through
     unchanged; an input with fewer partitions than the cluster has slots
-    (a single small file, say) is redistributed round-robin.
+    (a single small file, say) is redistributed round-robin. Apply it to a
+    plain scan: counting partitions there plans no shuffle.
     """
     if df.isStreaming:
         return df
@@ -65,7 +66,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("timestamp", "
         *[F.col(c) for c in keep],
         payload_text(F.col("value")).alias("__payload"),
     )
-    decoded = with_decoded(spread(staged), "__payload", keep_kinds=keep_kinds)
+    decoded = with_decoded(staged, "__payload", keep_kinds=keep_kinds)
     if keep_payload:
         return decoded.withColumnRenamed("__payload", "payload")
     return decoded.drop("__payload")
@@ -91,7 +92,7 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
 
 def clicks(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), distinct: bool = True) -> DataFrame:
     """Accepted clicks of the message table, each position once."""
-    decoded = decode_messages(read_messages(spark, data_dir), keep=tuple(extra))
+    decoded = decode_messages(spread(read_messages(spark, data_dir)), keep=tuple(extra))
     return accepted_clicks(decoded, extra=tuple(extra), distinct=distinct)
 
 
