@@ -11,6 +11,8 @@ shuffle join otherwise.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +93,6 @@ def starting_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def starting_offsets_json(rows: list) -> str:
     """Kafka ``startingOffsets`` JSON from collected (topic, partition,
     start_offset) rows. Only per-partition positions reach the Spark driver."""
-    import json
-
     spec: dict[str, dict[str, int]] = {}
     for r in rows:
         spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])

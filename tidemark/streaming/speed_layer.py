@@ -13,8 +13,10 @@ batch keeps each position once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,7 @@ from tidemark import session
 from tidemark.functions.timefn import millis_to_instant, millis_to_utc_day
 from tidemark.operators.history import BATCH_ORIGIN, BATCH_SECONDS, arrival_interval
 from tidemark.operators.status import EVENT_ORDER, named_users, newest_by
-from tidemark.schemas import CLICK_COLUMNS, ENVELOPE, POSITION_COLUMNS
+from tidemark.schemas import ARCHIVE, ARCHIVE_COLUMNS, CLICK_COLUMNS, ENVELOPE, LEDGER, POSITION_COLUMNS, QUARANTINE
 from tidemark.sources import messages as msg
 from tidemark.streaming.status_table import ARRIVAL, EVENT_TIME, MODE_ORDER, StatusTable
 
@@ -94,8 +96,6 @@ def run_id(spark: SparkSession, checkpoint: str) -> str:
     id is created once and kept in a small file inside the checkpoint
     folder.
     """
-    import uuid
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/_run_id")
@@ -228,8 +228,10 @@ def run_speed_layer(spark: SparkSession, stream: DataFrame, root: str, initial_s
     """Run the whole speed layer over one stream definition.
 
     Both branches read the same source definition and keep their own
-    checkpoints (under ``checkpoint_root``, by default ``<root>/_checkpoints``). With ``available_now`` the call returns once everything
-    available has been processed; otherwise it runs until stopped.
+    checkpoints (under ``checkpoint_root``, by default
+    ``<root>/_checkpoints``). With ``available_now`` the call returns once
+    everything available has been processed; otherwise it runs until
+    stopped.
     """
     session.prepare(spark)
     paths = SpeedLayerPaths(root)
@@ -245,27 +247,19 @@ def run_speed_layer(spark: SparkSession, stream: DataFrame, root: str, initial_s
 
 
 def read_ledger(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    from tidemark.schemas import LEDGER
-
     return _read_or_empty(spark, paths.ledger, LEDGER).select("topic", "partition", "batch_id",
                                                               "from_offset", "until_offset")
 
 
 def read_quarantine(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    from tidemark.schemas import QUARANTINE
-
     return _read_or_empty(spark, paths.quarantine, QUARANTINE).select(*QUARANTINE.fieldNames())
 
 
 def read_stream_archive(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    from tidemark.schemas import ARCHIVE, ARCHIVE_COLUMNS
-
     return _read_or_empty(spark, paths.archive, ARCHIVE).select(*ARCHIVE_COLUMNS)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
