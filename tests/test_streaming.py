@@ -157,3 +157,13 @@ def test_running_counts(spark, small_dir, day_files, tmp_path):
         .awaitTermination()
     dau = reports.daily_active_users(clicks).select("dt", "users")
     assert rows(counts.read_daily_active_users(spark, str(tmp_path / "dau"))) == rows(dau)
+
+
+def test_stream_source_delivers_every_record(spark, small_dir, day_files, tmp_path):
+    land(day_files, str(tmp_path / "in"))
+    stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), topics=["web-clicks", "app-clicks"],
+                                              max_files_per_trigger=3)
+    speed_layer.start_capture(stream, str(tmp_path / "out"), str(tmp_path / "cp"), available_now=True) \
+        .awaitTermination()
+    got = speed_layer.read_capture(spark, str(tmp_path / "out"))
+    assert rows(got) == rows(msg.read_messages(spark, small_dir))

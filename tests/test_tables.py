@@ -126,6 +126,10 @@ def test_archive_append_is_idempotent_and_prunes_days(spark, odd_dir, tmp_path):
     stored = archive.read_archive(spark, path)
     assert again == 0
     assert stored.count() == first == stored.dropDuplicates(["src_topic", "src_partition", "src_offset"]).count()
+    from tidemark.plans import ingest
+
+    assert rows(stored.drop("dt")) == rows(ingest.decode_clicks(spark, odd_dir))
+    assert stored.where(F.col("dt") != F.expr("date_from_unix_date(CAST(floor(date / 86400000) AS INT))")).count() == 0
     day = stored.select("dt").first().dt
     plan = archive.day_range(stored, str(day), str(day))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
