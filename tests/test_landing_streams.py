@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
+from tidemark.plans import landing as landing_jobs
 from tidemark.sources import landing
 from tidemark.streaming import ingest, replay
 
@@ -103,3 +104,27 @@ def test_batch_folder_ingest_reads_whole_files(spark, odd_dir, table, tmp_path):
     assert rows(got) == rows(landing.accepted_lines(landing.decode_lines(lines)))
     # A second run finds every file already ingested and adds nothing.
     assert again.accepted.count() == result.accepted.count()
+
+
+def test_json_scan_keeps_case_distinct_keys(spark, odd_dir, table, tmp_path):
+    folder = str(tmp_path / "landing")
+    land_files(table, folder)
+    before = spark.conf.get("spark.sql.caseSensitive")
+    try:
+        frame = landing_jobs.json_scan(spark, folder)
+        blank = sum(1 for r in table if r["line"].lstrip("\ufeff").strip() == "")
+        assert frame.count() == len(table) - blank
+        keys = {k for r in table if (o := _first_object(r["line"])) for k in o}
+        assert keys <= set(frame.columns)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def _first_object(line):
+    import json
+
+    try:
+        value, _ = json.JSONDecoder().raw_decode(line.lstrip("\ufeff \t\r\n"))
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
