@@ -36,7 +36,7 @@ CASES = [
     ("null", None),
     ("", None),
     (None, None),
-    ("﻿{\"user_id\":\"u1\"}", None),
+    ("\ufeff{\"user_id\":\"u1\"}", None),  # leading byte-order mark
     ('{"user_id":"u1","date":9223372036854775807}', None),
     ('{"user_id":"u1","date":253402300800000}', None),
     ('{"user_id":"u1","date":-62135596800000}', ("u1", 0.0, -62135596800000, False)),
