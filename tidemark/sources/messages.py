@@ -110,5 +110,6 @@ def click_columns(spark: SparkSession, data_dir: str, columns: list[str], extra:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical."""
-    return messages.dropDuplicates(POSITION)
+    """One row per (topic, partition, offset); copies are identical rows,
+    so a hash distinct drops them."""
+    return messages.distinct()

@@ -119,8 +119,9 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tu
 
 
 def decode_batch(batch: DataFrame) -> DataFrame:
-    """Decode one micro-batch, each position once."""
-    distinct = batch.dropDuplicates(["topic", "partition", "offset"])
+    """Decode one micro-batch, each position once (copies of a position are
+    identical rows, so a hash distinct drops them)."""
+    distinct = batch.distinct()
     return msg.decode_messages(distinct, keep=("timestamp", "value"))
 
 
