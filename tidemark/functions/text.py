@@ -1,9 +1,7 @@
 """Normal forms of click text fields used by the reports."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Unicode white space at either end, or a run of it inside the text.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -25,11 +23,11 @@ def country_code(country: Column) -> Column:
     return F.upper(strip_space(country))
 
 
-@F.pandas_udf(T.StringType())
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode NFC normal form. Spark SQL has no Unicode normalisation, so
-    this runs as an Arrow-batched pandas UDF."""
-    return text.str.normalize("NFC")
+def nfc(text: Column) -> Column:
+    """Unicode NFC normal form, computed on the JVM with ICU4J (which Spark
+    ships for collations): ``Normalizer.compose(text, false)`` is NFC."""
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def search_normal_form(query: Column, unicode: bool = True) -> Column:

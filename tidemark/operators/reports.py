@@ -136,8 +136,8 @@ def top_search_queries(clicks: DataFrame, n: int = 20) -> DataFrame:
 
     Clicks are first reduced to (query text, user) pairs with their click
     counts, and only texts with non-ASCII characters go through Unicode
-    normalisation (NFC leaves ASCII unchanged), so the Python step sees
-    distinct texts of a few rows, not every click.
+    normalisation (NFC leaves ASCII unchanged), so the per-row reflective
+    call sees distinct texts of a few rows, not every click.
     """
     pairs = (
         clicks.where(F.col("search_query").isNotNull())
