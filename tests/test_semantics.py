@@ -106,3 +106,11 @@ def test_plain_scans_push_filters(spark, small_dir):
     plan = _plan(df.select("user_id"))
     assert "PushedFilters: [IsNotNull(dt), EqualTo(dt," in plan
     assert "ReadSchema: struct<user_id:string,dt:date>" in plan
+
+
+def test_search_ranking_needs_no_python(spark, small_dir):
+    from tidemark.plans import reports
+
+    plan = _plan(reports.top_search_queries(spark, small_dir))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "TakeOrderedAndProject" in plan
