@@ -145,10 +145,9 @@ def top_search_queries(clicks: DataFrame, n: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     ascii_only = F.col("search_query").rlike(r"^[\x00-\x7F]*$")
-    normal = (
-        pairs.where(ascii_only).withColumn("query", text.search_normal_form(F.col("search_query"), unicode=False))
-        .unionByName(pairs.where(~ascii_only).withColumn("query", text.search_normal_form(F.col("search_query"))))
-    )
+    normal = pairs.withColumn("query", F.when(
+        ascii_only, text.search_normal_form(F.col("search_query"), unicode=False),
+    ).otherwise(text.search_normal_form(F.col("search_query"))))
     counted = (
         normal.where(F.col("query").isNotNull() & (F.col("query") != ""))
         .groupBy("query")
@@ -210,30 +209,24 @@ def user_activity(clicks: DataFrame) -> DataFrame:
 
 def partner_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks and purchases per partner, with the number of distinct names
-    and the most frequent name (ties to the least in code-point order)."""
-    base = clicks.select("partner_id", "partner_name", _is_purchase().alias("purchase"))
-    totals = base.groupBy("partner_id").agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.count(F.when(F.col("purchase"), 1)).alias("purchases"),
-    )
-    names = (
-        base.where(F.col("partner_name").isNotNull())
+    and the most frequent name (ties to the least in code-point order).
+
+    One pass: counts per (partner, name), then per partner.
+    """
+    per_name = (
+        clicks.select("partner_id", "partner_name", _is_purchase().alias("purchase"))
         .groupBy("partner_id", "partner_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("partner_id")
-        .agg(
-            F.count(F.lit(1)).alias("name_variants"),
-            # Greatest count first, then the least name: negate the name order
-            # by taking the minimum over (-count, name).
-            F.min(F.struct((-F.col("n")).alias("neg"), F.col("partner_name").alias("name"))).alias("top"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("purchase"), 1)).alias("p"))
     )
-    return totals.join(names, totals["partner_id"].eqNullSafe(names["partner_id"]), "left").select(
-        totals["partner_id"],
-        "clicks",
-        "purchases",
-        F.coalesce(F.col("name_variants"), F.lit(0)).cast("bigint").alias("name_variants"),
-        F.col("top.name").alias("top_name"),
+    named = F.col("partner_name").isNotNull()
+    return per_name.groupBy("partner_id").agg(
+        F.sum("n").cast("bigint").alias("clicks"),
+        F.sum("p").cast("bigint").alias("purchases"),
+        F.count(F.when(named, 1)).alias("name_variants"),
+        # Greatest count first, then the least name: the minimum of
+        # (-count, name) over named rows.
+        F.min(F.when(named, F.struct((-F.col("n")).alias("neg"), F.col("partner_name").alias("name"))))
+        .getField("name").alias("top_name"),
     )
 
 
