@@ -128,3 +128,11 @@ def _first_object(line):
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
+
+
+def test_partition_counts_list_every_partition(spark):
+    from tidemark.streaming.run import partition_table, starting_offsets
+
+    pos = spark.createDataFrame([("a", 1, 5)], "topic string, partition int, until_offset long")
+    spec = starting_offsets(spark, ["a"], pos, partition_table(spark, "a=3"))
+    assert spec == '{"a": {"0": -2, "1": 5, "2": -2}}'

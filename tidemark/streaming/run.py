@@ -3,7 +3,8 @@
     python -m tidemark.streaming.run --bootstrap broker:9092 \\
         --topics web-clicks,app-clicks --root /shared/speed \\
         --trigger "5 seconds" [--mode event_time|arrival] \\
-        [--archive /shared/archive] [--initial-status /shared/user_status]
+        [--archive /shared/archive] [--initial-status /shared/user_status] \\
+        [--partition-counts web-clicks=8,app-clicks=4]
 
 At start-up the stored positions are looked up: the end offsets of the
 archive (if it exists) and of the speed layer's own ledger, whichever is
@@ -53,6 +54,15 @@ def starting_offsets(spark: SparkSession, topics: list[str], positions: DataFram
     return offsets.starting_offsets_json(rows) if rows else "earliest"
 
 
+def partition_table(spark: SparkSession, counts: str) -> DataFrame:
+    """(topic, partition) rows from 'topic=count,...'."""
+    rows = []
+    for item in filter(None, counts.split(",")):
+        topic, count = item.split("=")
+        rows.extend((topic.strip(), p) for p in range(int(count)))
+    return spark.createDataFrame(rows, "topic string, partition int")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--bootstrap", required=True)
@@ -63,12 +73,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--archive", default=None)
     parser.add_argument("--initial-status", default=None)
     parser.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    parser.add_argument("--partition-counts", default=None,
+                        help="topic=count,... so partitions unknown to the archive and ledger start "
+                             "at the earliest offset (Kafka needs every partition listed)")
     args = parser.parse_args(argv)
 
     spark = session.prepare(SparkSession.builder.appName("tidemark-speed-layer").getOrCreate())
     topics = [t for t in args.topics.split(",") if t]
     paths = speed_layer.SpeedLayerPaths(args.root)
-    start = starting_offsets(spark, topics, stored_positions(spark, paths, args.archive))
+    partitions = partition_table(spark, args.partition_counts) if args.partition_counts else None
+    start = starting_offsets(spark, topics, stored_positions(spark, paths, args.archive), partitions)
     stream = speed_layer.kafka_stream(spark, args.bootstrap, topics, start, args.max_offsets_per_trigger)
     initial = spark.read.parquet(args.initial_status) if args.initial_status else None
     speed_layer.run_speed_layer(spark, stream, args.root, initial, args.mode, args.trigger)
