@@ -86,8 +86,8 @@ def accepted_clicks(decoded: DataFrame, extra: tuple[str, ...] = (), distinct: b
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
     """Positions whose payload cannot be decoded, with the raw value bytes."""
-    rejected = decoded.where(~F.col("accepted")).select(*POSITION_COLUMNS, "value")
-    return rejected.dropDuplicates(POSITION_COLUMNS)
+    # Copies of a position are identical rows: a hash distinct drops them.
+    return decoded.where(~F.col("accepted")).select(*POSITION_COLUMNS, "value").distinct()
 
 
 def clicks(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), distinct: bool = True) -> DataFrame:
