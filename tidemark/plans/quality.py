@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.operators import quality
-from tidemark.schemas import POSITION_COLUMNS
+from tidemark.functions.decode import TYPED_FIELDS
+from tidemark.schemas import CLICK_COLUMNS, POSITION_COLUMNS
 from tidemark.sources import messages as msg
 
 
@@ -51,14 +52,18 @@ def malformed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click field, how often accepted payloads leave it absent or null."""
     decoded = _decoded(spark, data_dir, keep=(), keep_kinds=True)
-    accepted = decoded.where("accepted").dropDuplicates(POSITION_COLUMNS)
+    text = [c for c in CLICK_COLUMNS if c not in TYPED_FIELDS]
+    flags = [f"missing_{c}" for c in TYPED_FIELDS]
+    # Copies of a position are identical: a hash distinct over the columns
+    # the report reads drops them.
+    accepted = decoded.where("accepted").select(*POSITION_COLUMNS, *text, *flags).distinct()
     return quality.field_null_rates(accepted)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level payload keys outside the click schema, per topic."""
     decoded = _decoded(spark, data_dir, keep=(), keep_payload=True)
-    accepted = decoded.where("accepted").select(*POSITION_COLUMNS, "payload").dropDuplicates(POSITION_COLUMNS)
+    accepted = decoded.where("accepted").select(*POSITION_COLUMNS, "payload").distinct()
     return quality.schema_drift(accepted)
 
 
