@@ -81,13 +81,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                             trigger: str = "5 seconds") -> StreamingQuery:
+                             trigger: str = "5 seconds", state_partitions: int | None = None) -> StreamingQuery:
     """Keep daily active user counts current: each micro-batch writes the
     days it changed, tagged with the batch id; readers keep each day's
     latest row (``read_daily_active_users``). The (day, user) state lives in
-    RocksDB."""
-    use_rocksdb_state(stream.sparkSession)
-    run = run_id(stream.sparkSession, checkpoint)
+    RocksDB.
+
+    The state is split into ``state_partitions`` parts (by default the
+    cluster's task slots), fixed by the checkpoint when the query first
+    starts; the session's shuffle setting is restored afterwards.
+    """
+    spark = stream.sparkSession
+    use_rocksdb_state(spark)
+    run = run_id(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch, path, batch_id, run=run)
@@ -95,7 +101,13 @@ def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, avai
     w = (daily_active_users_stream(stream).writeStream.outputMode("update")
          .foreachBatch(write).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-    return w.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
