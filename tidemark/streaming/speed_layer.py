@@ -163,7 +163,9 @@ def status_batch_writer(spark: SparkSession, paths: SpeedLayerPaths, mode: str,
             return
         decoded = decode_batch(batch).persist()
         try:
-            rejected = decoded.where(~F.col("accepted")).select(*POSITION_COLUMNS, "value")
+            # Rejected rows are few and scattered over the decode's shuffle
+            # partitions: rebalance them into a few full files.
+            rejected = decoded.where(~F.col("accepted")).select(*POSITION_COLUMNS, "value").hint("rebalance")
             _overwrite_batch(rejected, paths.quarantine, batch_id, run=run)
             table.write_batch(batch_winners(decoded, mode), batch_id, run=run)
             # The ledger is written last: a batch is recorded only once its
