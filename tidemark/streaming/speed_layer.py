@@ -6,9 +6,9 @@ Every sink is written from ``foreachBatch`` into a (``run``, ``batch_id``)
 partition with dynamic partition overwrite (see ``run_id``). A batch that
 is replayed after a failure (Structured Streaming replays the last
 uncommitted batch with the same id and the same offsets) rewrites exactly
-its own partitions, so no record is lost or applied twice. Copies of one position arrive within one batch (a
-batch is an offset range per partition), so dropping copies inside the
-batch keeps each position once.
+its own partitions, so no record is lost or applied twice. Copies of one
+position arrive within one batch (a batch is an offset range per
+partition), so dropping copies inside the batch keeps each position once.
 """
 
 from __future__ import annotations
