@@ -212,13 +212,18 @@ def fit(g: Graph, steps: int = 300, rate: float = 0.5) -> RandomField:
     a, b = g.links.T
     np.add.at(around, (b, 2 * g.similar, labels[a]), 1)
     np.add.at(around, (a, 2 * g.similar + 1, labels[b]), 1)
+    # A mention without a known label that resembles a known one is what the field shall decide: it teaches nothing.
+    unknown = g.labels > NONE
+    near_known = np.concatenate((a[g.similar & ~unknown[b]], b[g.similar & ~unknown[a]]))
+    taught = np.ones((n, 1))
+    taught[near_known[unknown[near_known]]] = 0
     rate_shapes, rate_pairs = np.full(field.shapes.shape, 1e-6), np.full(field.pairs.shape, 1e-6)
     for _ in range(steps):
         score = field.shapes[g.shapes].sum(axis=1)
         for kind in (0, 1):
             score += around[:, 2 * kind] @ field.pairs[kind] + around[:, 2 * kind + 1] @ field.pairs[kind].T
         chance = np.exp(score - score.max(axis=1, keepdims=True))
-        error = (chance / chance.sum(axis=1, keepdims=True) - wanted) / n
+        error = (chance / chance.sum(axis=1, keepdims=True) - wanted) * taught / n
         step = np.zeros_like(field.shapes)
         np.add.at(step, g.shapes, error[:, None, :])
         step += 1e-4 * field.shapes
