@@ -91,6 +91,78 @@ def test_compaction_keeps_the_table(spark, small_dir, day_files, tmp_path):
     assert os.path.isdir(version.replace("file:", ""))
 
 
+def winner(spark, session_id, date, offset):
+    return spark.createDataFrame(
+        [("u", session_id, 1.0, None, 0, date, 0, offset, "t")],
+        "userid string, lastsessionid string, cartamount double, lastvisittime timestamp, arrival_interval long, "
+        "date long, src_partition int, src_offset long, src_topic string")
+
+
+@pytest.mark.parametrize("mode", [EVENT_TIME, ARRIVAL])
+def test_late_click_after_compaction_changes_nothing(spark, tmp_path, mode):
+    table = StatusTable(spark, str(tmp_path / mode), mode)
+    table.create(None)
+    table.write_batch(winner(spark, "new", 200, 2), 0)
+    table.write_batch(winner(spark, "newest", 300, 3), 1)
+    table.compact()
+    table.write_batch(winner(spark, "late", 100, 1), 2)
+    assert [r.lastsessionid for r in table.read().collect()] == ["newest"]
+    table.compact()
+    assert [r.lastsessionid for r in table.read().collect()] == ["newest"]
+
+
+def test_batches_written_during_compaction_count(spark, tmp_path):
+    table = StatusTable(spark, str(tmp_path / "t"))
+    table.create(None)
+    table.write_batch(winner(spark, "a", 100, 1), 0)
+    folded = table._written(1)
+    rows = table._resolved()
+    rows.count()
+    table.write_batch(winner(spark, "b", 200, 2), 1)
+    table._publish(rows, folded)
+    assert [r.lastsessionid for r in table.read().collect()] == ["b"]
+
+
+def test_half_written_version_blocks_nothing(spark, tmp_path):
+    table = StatusTable(spark, str(tmp_path / "t"))
+    with pytest.raises(RuntimeError):
+        table.versions.publish(_fail_after_writing(spark))
+    assert not table.exists()
+    table.create(None)
+    table.truncate()
+    assert table.read().count() == 0
+
+
+def _fail_after_writing(spark):
+    def write(folder):
+        spark.range(1).write.parquet(f"{folder}/base")
+        raise RuntimeError("the job died here")
+    return write
+
+
+def test_copies_in_different_batches_count_once(spark, small_dir, tmp_path):
+    messages = msg.read_messages(spark, small_dir)
+    copies = messages.groupBy(*messages.columns).count().where("count > 1").select(*messages.columns)
+    messages.distinct().coalesce(1).write.parquet(str(tmp_path / "in"))
+    copies.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"))
+    paths = speed_layer.run_speed_layer(spark, stream, str(tmp_path / "out"), None, EVENT_TIME, available_now=True)
+    assert copies.count() > 0
+    assert rows(speed_layer.read_stream_archive(spark, paths).drop("dt")) == rows(ingest.decode_clicks(spark, small_dir))
+
+
+def test_failing_branch_stops_the_other(spark, tmp_path):
+    def fail(batch, batch_id):
+        raise RuntimeError("sink is gone")
+
+    rate = spark.readStream.format("rate").load()
+    good = rate.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start()
+    bad = rate.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "b")).start()
+    with pytest.raises(Exception, match="sink is gone"):
+        speed_layer.await_all([good, bad])
+    assert not good.isActive
+
+
 def test_ledger_ranges_are_disjoint_and_cover(spark, small_dir, day_files, tmp_path):
     land(day_files, str(tmp_path / "in"))
     stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"))

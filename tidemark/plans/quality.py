@@ -27,16 +27,16 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, keys and topic share per partition."""
-    return quality.partition_load(msg.distinct_messages(msg.read_messages(spark, data_dir)))
+    return quality.partition_load(msg.read_messages(spark, data_dir).select("topic", "partition", "offset", "key").distinct())
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Copies share every column, so the envelope is made distinct before
-    # the CPU-heavy decode.
-    session.prepare(spark)
-    distinct = msg.distinct_messages(msg.read_messages(spark, data_dir).select("topic", "partition", "offset",
-                                                                               "timestamp", "value"))
-    return msg.decode_messages(distinct, keep=("timestamp", "value"))
+    """Each position once, with its broker time, payload size and whether it
+    was accepted. Payloads are decoded where they are read; only these
+    columns are shuffled to drop copies."""
+    decoded = _decoded(spark, data_dir)
+    size = F.coalesce(F.length("value"), F.lit(0)).alias("bytes")
+    return decoded.select(*POSITION_COLUMNS, "timestamp", size, "accepted").distinct()
 
 
 def hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +56,16 @@ def field_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = [f"missing_{c}" for c in TYPED_FIELDS]
     # Copies of a position are identical: a hash distinct over the columns
     # the report reads drops them.
-    accepted = decoded.where("accepted").select(*POSITION_COLUMNS, *text, *flags).distinct()
+    missing = [F.col(c).isNull().alias(f"missing_{c}") for c in text]
+    accepted = decoded.where("accepted").select(*POSITION_COLUMNS, *missing, *flags).distinct()
     return quality.field_null_rates(accepted)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level payload keys outside the click schema, per topic."""
     decoded = _decoded(spark, data_dir, keep=(), keep_payload=True)
-    accepted = decoded.where("accepted").select(*POSITION_COLUMNS, "payload").distinct()
-    return quality.schema_drift(accepted)
+    keys = quality.unknown_keys(F.col("payload")).alias("keys")
+    return quality.schema_drift(decoded.where("accepted").select(*POSITION_COLUMNS, keys).distinct())
 
 
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,26 +29,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a fresh local folder is
-    created and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir``, or the context's checkpoint folder. Where
+    neither is set, a local session gets a fresh local folder; a cluster,
+    whose machines do not share theirs, gets an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def view_path(spark: SparkSession, name: str) -> str:
+    """The stable path of a view that one job replaces and others read."""
+    return f"{shared_root(spark)}/tidemark/views/{name}"
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``.
 

@@ -8,14 +8,13 @@ retried append adds nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefn import millis_to_utc_day
 from tidemark.schemas import ARCHIVE, ARCHIVE_COLUMNS, CLICK_COLUMNS, POSITION_COLUMNS
+from tidemark.sources.versions import Versions
 
 
 def with_day(clicks: DataFrame) -> DataFrame:
@@ -82,26 +81,12 @@ def compact(spark: SparkSession, source: str, target_root: str) -> str:
     """Rewrite an archive without repeated positions and with fewer, larger
     files per day.
 
-    The result is written under a new folder inside ``target_root`` and
-    only then published by renaming it to ``<target_root>/current``;
-    readers of ``current`` never see a partial rewrite. Returns the
-    published path.
+    Each run adds a version under ``target_root``; readers see it once it is
+    complete (``Versions(spark, target_root).current``). Returns its path.
     """
     # Rows sharing a position are identical, so a hash distinct drops them.
-    rows = read_archive(spark, source).distinct()
-    staging = f"{target_root}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.hint("rebalance", "dt").write.mode("errorifexists").partitionBy("dt").parquet(staging)
-    published = f"{target_root}/current"
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    dst = jvm.org.apache.hadoop.fs.Path(published)
-    fs = src.getFileSystem(conf)
-    if fs.exists(dst):
-        raise FileExistsError(published)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish {staging} as {published}")
-    return published
+    rows = read_archive(spark, source).distinct().hint("rebalance", "dt")
+    return Versions(spark, target_root).publish(lambda folder: rows.write.partitionBy("dt").parquet(f"{folder}/clicks")) + "/clicks"
 
 
 def day_range(archive: DataFrame, first_day: str, last_day: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tidemark.schemas import CLICK_COLUMNS, ENVELOPE_COLUMNS, POSITION_COLUMNS
 from tidemark.session import read_table
 
 MESSAGES = "click_messages"
+DECODE_PARTITIONS = "spark.tidemark.decodePartitions"
 POSITION = ["topic", "partition", "offset"]
 
 
@@ -24,22 +25,13 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scanned table over all task slots before CPU-heavy work.
+    """Deal a scanned table to as many tasks as ``DECODE_PARTITIONS`` says
+    before CPU-heavy work; unset, the scan's own partitions are kept.
 
-    Large inputs already arrive in many scan partitions and pass through
-    unchanged; an input with fewer partitions than the cluster has slots
-    (a single small file, say) is redistributed round-robin. Apply it to a
-    plain scan: counting partitions there plans no shuffle.
+    Worth setting where the table is stored in few, large row groups.
     """
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            return df.repartition(slots)
-    except Exception:
-        pass
-    return df
+    partitions = df.sparkSession.conf.get(DECODE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
 
 
 def extract_payload(messages: DataFrame) -> DataFrame:

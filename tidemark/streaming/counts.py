@@ -88,8 +88,9 @@ def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, avai
     RocksDB.
 
     The state is split into ``state_partitions`` parts (by default the
-    cluster's task slots), fixed by the checkpoint when the query first
-    starts; the session's shuffle setting is restored afterwards.
+    session's shuffle partitions), fixed by the checkpoint when the query
+    first starts: choose it for the largest cluster the job shall use. The
+    session's shuffle setting is restored afterwards.
     """
     spark = stream.sparkSession
     use_rocksdb_state(spark)
@@ -103,7 +104,7 @@ def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, avai
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(state_partitions or before))
     try:
         return w.start()
     finally:
@@ -114,5 +115,7 @@ def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField("dt", T.DateType()), T.StructField("users", T.LongType()),
                            T.StructField("run", T.StringType()), T.StructField("batch_id", T.LongType())])
     rows = _read_or_empty(spark, path, schema)
-    # The latest count of a day within each run; runs are counted apart.
-    return rows.groupBy("dt").agg(F.max_by("users", F.struct("run", "batch_id")).alias("users"))
+    # The latest count of a day within each run. Runs keep no common state, so a day that two runs share has at
+    # least as many users as the larger count.
+    of_run = rows.groupBy("dt", "run").agg(F.max_by("users", "batch_id").alias("users"))
+    return of_run.groupBy("dt").agg(F.max("users").alias("users"))

@@ -6,11 +6,11 @@
         [--archive /shared/archive] [--initial-status /shared/user_status] \\
         [--partition-counts web-clicks=8,app-clicks=4]
 
-At start-up the stored positions are looked up: the end offsets of the
-archive (if it exists) and of the speed layer's own ledger, whichever is
-greater per partition. Partitions with a position resume there; the rest,
-or everything when nothing is stored, start at the earliest offset. Once
-the query has a checkpoint, Spark resumes from the checkpoint instead.
+At start-up each branch looks up its own position: the archive branch the
+end offsets of the archive, the status branch those of the ledger.
+Partitions with a position resume there; the rest, or everything when
+nothing is stored, start at the earliest offset. Once a branch has a
+checkpoint, Spark resumes from the checkpoint instead.
 """
 
 from __future__ import annotations
@@ -27,13 +27,17 @@ from tidemark.streaming import speed_layer
 from tidemark.streaming.status_table import EVENT_TIME
 
 
-def stored_positions(spark: SparkSession, paths: speed_layer.SpeedLayerPaths, archive_path: str | None) -> DataFrame:
-    """End offsets known from the archive and the ledger, per partition."""
-    ledger = speed_layer.read_ledger(spark, paths).groupBy("topic", "partition").agg(
+def status_positions(spark: SparkSession, paths: speed_layer.SpeedLayerPaths) -> DataFrame:
+    """End offsets of the ledger: what the status table holds."""
+    return speed_layer.read_ledger(spark, paths).groupBy("topic", "partition").agg(
         F.max("until_offset").alias("until_offset"))
-    known = ledger
-    for path in filter(None, [archive_path, paths.archive]):
-        known = offsets.merge_positions(known, offsets.archive_end_offsets(archive.read_archive(spark, path)))
+
+
+def archive_positions(spark: SparkSession, paths: speed_layer.SpeedLayerPaths, archive_path: str | None) -> DataFrame:
+    """End offsets of the stream's archive and of an earlier one."""
+    known = offsets.archive_end_offsets(archive.read_archive(spark, paths.archive))
+    if archive_path:
+        known = offsets.merge_positions(known, offsets.archive_end_offsets(archive.read_archive(spark, archive_path)))
     return known
 
 
@@ -82,10 +86,17 @@ def main(argv: list[str] | None = None) -> None:
     topics = [t for t in args.topics.split(",") if t]
     paths = speed_layer.SpeedLayerPaths(args.root)
     partitions = partition_table(spark, args.partition_counts) if args.partition_counts else None
-    start = starting_offsets(spark, topics, stored_positions(spark, paths, args.archive), partitions)
-    stream = speed_layer.kafka_stream(spark, args.bootstrap, topics, start, args.max_offsets_per_trigger)
+    of_status = starting_offsets(spark, topics, status_positions(spark, paths), partitions)
+    of_archive = starting_offsets(spark, topics, archive_positions(spark, paths, args.archive), partitions)
+    if partitions is None and {of_status, of_archive} != {"earliest"}:
+        parser.error("positions are stored, so --partition-counts must list every partition of the topics")
+    status_stream, archive_stream = (
+        speed_layer.kafka_stream(spark, args.bootstrap, topics, start, args.max_offsets_per_trigger)
+        for start in (of_status, of_archive)
+    )
     initial = spark.read.parquet(args.initial_status) if args.initial_status else None
-    speed_layer.run_speed_layer(spark, stream, args.root, initial, args.mode, args.trigger)
+    speed_layer.run_speed_layer(spark, status_stream, args.root, initial, args.mode, args.trigger,
+                                archive_stream=archive_stream)
 
 
 if __name__ == "__main__":

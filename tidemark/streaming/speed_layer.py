@@ -7,8 +7,8 @@ partition with dynamic partition overwrite (see ``run_id``). A batch that
 is replayed after a failure (Structured Streaming replays the last
 uncommitted batch with the same id and the same offsets) rewrites exactly
 its own partitions, so no record is lost or applied twice. Copies of one
-position arrive within one batch (a batch is an offset range per
-partition), so dropping copies inside the batch keeps each position once.
+position are dropped inside a batch, and between batches when the archive
+and the quarantine are read.
 """
 
 from __future__ import annotations
@@ -227,9 +227,13 @@ def prepare_status_table(spark: SparkSession, paths: SpeedLayerPaths, initial: D
 
 def run_speed_layer(spark: SparkSession, stream: DataFrame, root: str, initial_status: DataFrame | None = None,
                     mode: str = EVENT_TIME, trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
-                    with_archive: bool = True, checkpoint_root: str | None = None) -> SpeedLayerPaths:
+                    with_archive: bool = True, checkpoint_root: str | None = None,
+                    archive_stream: DataFrame | None = None) -> SpeedLayerPaths:
     """Run the whole speed layer over one stream definition.
 
+    ``archive_stream`` is the same source from the archive's own starting
+    position, where that differs from the status table's.
+
     Both branches read the same source definition and keep their own
     checkpoints (under ``checkpoint_root``, by default
     ``<root>/_checkpoints``). With ``available_now`` the call returns once
@@ -243,23 +247,34 @@ def run_speed_layer(spark: SparkSession, stream: DataFrame, root: str, initial_s
     prepare_status_table(spark, paths, initial_status, mode)
     queries = [start_status_branch(stream, paths, mode, trigger, available_now)]
     if with_archive:
-        queries.append(start_archive_branch(stream, paths, trigger, available_now))
-    for q in queries:
-        q.awaitTermination()
+        queries.append(start_archive_branch(stream if archive_stream is None else archive_stream, paths, trigger, available_now))
+    await_all(queries)
     return paths
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and
+    raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def read_ledger(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
     return _read_or_empty(spark, paths.ledger, LEDGER).select("topic", "partition", "batch_id",
                                                               "from_offset", "until_offset")
 
 
 def read_quarantine(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    return _read_or_empty(spark, paths.quarantine, QUARANTINE).select(*QUARANTINE.fieldNames())
+    return _read_or_empty(spark, paths.quarantine, QUARANTINE).select(*QUARANTINE.fieldNames()).distinct()
 
 
 def read_stream_archive(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    return _read_or_empty(spark, paths.archive, ARCHIVE).select(*ARCHIVE_COLUMNS)
+    return _read_or_empty(spark, paths.archive, ARCHIVE).select(*ARCHIVE_COLUMNS).distinct()
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

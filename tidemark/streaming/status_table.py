@@ -1,19 +1,19 @@
 """The serving table for user status, kept as Parquet without a table format.
 
-The table folder holds numbered versions ``v-000001``, ``v-000002``, ...
-A version is complete once its ``_COMMITTED`` marker exists, and the
-highest complete version is current. Inside a version:
-
-* ``base/``: a snapshot of stored rows (stored column names);
-* ``delta/run=R/batch_id=N/``: the winners of micro-batch ``N`` of
-  stream run ``R``, one row per user, with the columns that order them.
-
-A micro-batch writes only its own winners, replacing its own ``batch_id``
-partition (dynamic partition overwrite), so a retried batch changes
-nothing. Reading resolves one row per user: any delta row beats the base
-snapshot, and delta rows compete by the mode's order. ``compact`` and
-``truncate`` write a new version and never delete an old one, so readers of
-an older version are never disturbed; run them while no stream writes.
+The table folder holds
+
+* numbered versions (see ``tidemark.sources.versions``), each with
+  ``base/``, a snapshot of one row per user with the columns that order it,
+  and ``folded/``, up to which batch of each stream run the snapshot counts;
+* ``delta/run=R/batch_id=N/``: the winners of micro-batch ``N`` of stream
+  run ``R``, one row per user, with the same columns.
+
+A micro-batch writes only its own winners, replacing its own partition
+(dynamic partition overwrite), so a retried batch changes nothing. Reading
+resolves one row per user from the snapshot and the batches after it:
+clicks beat the rows the table was created with and compete by the mode's
+order, whether they stand in the snapshot or not. ``compact`` and
+``truncate`` write a new version while streams go on writing.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import STORED_STATUS, STORED_STATUS_COLUMNS
+from tidemark.sources.versions import Versions
 
 ARRIVAL = "arrival"
 EVENT_TIME = "event_time"
@@ -45,50 +46,35 @@ DELTA = T.StructType(STORED_STATUS.fields + [
 ])
 
 
+ORDER_COLUMNS = [f.name for f in DELTA.fields if f.name not in (*STORED_STATUS_COLUMNS, "batch_id")]
+BASE = T.StructType([f for f in DELTA.fields if f.name != "batch_id"] + [T.StructField("layer", T.IntegerType())])
+FOLDED = "run string, upto long"
+
+
 class StatusTable:
     """User status stored as a base snapshot plus per-batch deltas."""
 
-    MARKER = "_COMMITTED"
-
     def __init__(self, spark: SparkSession, path: str, mode: str = EVENT_TIME):
         if mode not in MODE_ORDER:
             raise ValueError(f"unknown status mode {mode!r}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.mode = mode
-
-    # Versions -----------------------------------------------------------
-    def _versions(self) -> list[int]:
-        fs, root = self._fs(self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v-") and fs.exists(self._fs(f"{self.path}/{name}/{self.MARKER}")[1]):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def _version_path(self, n: int) -> str:
-        return f"{self.path}/v-{n:06d}"
+        self.versions = Versions(spark, path)
 
     @property
     def current(self) -> str:
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no status table at {self.path}")
-        return self._version_path(versions[-1])
-
-    def _publish(self, rows: DataFrame) -> None:
-        versions = self._versions()
-        target = self._version_path((versions[-1] if versions else 0) + 1)
-        rows.select(*STORED_STATUS_COLUMNS).write.mode("errorifexists").parquet(f"{target}/base")
-        fs, marker = self._fs(f"{target}/{self.MARKER}")
-        fs.create(marker, False).close()
-
-    # Table operations ---------------------------------------------------
+        return self.versions.current
+
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self.versions.complete())
+
+    def _publish(self, rows: DataFrame, folded: list[tuple[str, int]]) -> None:
+        def write(folder: str) -> None:
+            rows.select(*BASE.fieldNames()).write.parquet(f"{folder}/base")
+            self.spark.createDataFrame(folded, FOLDED).coalesce(1).write.parquet(f"{folder}/folded")
+
+        self.versions.publish(write)
 
     def create(self, initial: DataFrame | None = None) -> None:
         """Create the table if absent, loading ``initial`` rows into it.
@@ -96,11 +82,13 @@ class StatusTable:
         if self.exists():
             return
         rows = initial if initial is not None else self.spark.createDataFrame([], STORED_STATUS)
-        self._publish(rows)
+        unordered = [F.lit(None).cast(DELTA[c].dataType).alias(c) for c in ORDER_COLUMNS]
+        self._publish(rows.select(*STORED_STATUS_COLUMNS, *unordered, F.lit(0).alias("layer")), [])
 
     def truncate(self) -> None:
-        """Remove every row, keeping the schema: a new, empty version."""
-        self._publish(self.spark.createDataFrame([], STORED_STATUS))
+        """Remove every row, keeping the schema: a new, empty version that
+        counts all batches written so far."""
+        self._publish(self.spark.createDataFrame([], BASE), self._written(0))
 
     def write_batch(self, winners: DataFrame, batch_id: int, run: str = "0") -> None:
         """Store one micro-batch's winners, replacing that batch's partition
@@ -108,31 +96,45 @@ class StatusTable:
         rows = winners.select(*[F.col(f.name).cast(f.dataType) for f in DELTA.fields if f.name != "batch_id"])
         (rows.withColumn("run", F.lit(run)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run", "batch_id").parquet(f"{self.current}/delta"))
+         .partitionBy("run", "batch_id").parquet(f"{self.path}/delta"))
 
     def read(self) -> DataFrame:
         """One row per user, resolved from the snapshot and the deltas."""
+        return self._resolved().select(*STORED_STATUS_COLUMNS)
+
+    def compact(self) -> None:
+        """Fold the deltas into a new version's snapshot.
+
+        The last batch of each run may still be written again, so it stays a
+        delta; counting a batch twice changes nothing.
+        """
+        folded = self._written(1)
+        self._publish(self._resolved(), folded)
+
+    def _written(self, keep: int) -> list[tuple[str, int]]:
+        """The last batch of each stream run, less ``keep``: one row per run."""
+        last = self._deltas().groupBy("run").agg(F.max("batch_id").alias("last")).collect()
+        return [(r["run"], r["last"] - keep) for r in last]
+
+    def _deltas(self) -> DataFrame:
+        schema = T.StructType([*DELTA.fields, T.StructField("run", T.StringType())])
+        return self._read(f"{self.path}/delta", schema)
+
+    def _resolved(self) -> DataFrame:
         version = self.current
-        base = self._read(f"{version}/base", STORED_STATUS).select(
-            *STORED_STATUS_COLUMNS,
-            F.lit(0).alias("layer"),
-            *[F.lit(None).cast(DELTA[c].dataType).alias(c) for c in MODE_ORDER[self.mode]],
-        )
-        deltas = self._read(f"{version}/delta", DELTA).select(
-            *STORED_STATUS_COLUMNS, F.lit(1).alias("layer"), *MODE_ORDER[self.mode])
-        rows = base.unionByName(deltas)
+        base = self._read(f"{version}/base", BASE)
+        deltas = self._deltas().withColumn("layer", F.lit(1))
+        for row in self.spark.read.schema(FOLDED).parquet(f"{version}/folded").collect():
+            # Partition columns: folded batches are not even listed for reading.
+            deltas = deltas.where(~((F.col("run") == row["run"]) & (F.col("batch_id") <= row["upto"])))
+        rows = base.unionByName(deltas.select(*BASE.fieldNames()))
         order = F.struct("layer", *MODE_ORDER[self.mode])
-        values = [c for c in STORED_STATUS_COLUMNS if c != "userid"]
+        values = [c for c in BASE.fieldNames() if c != "userid"]
         return (
-            rows.groupBy("userid")
-            .agg(F.max_by(F.struct(*values), order).alias("w"))
+            rows.groupBy("userid").agg(F.max_by(F.struct(*values), order).alias("w"))
             .select("userid", *[F.col(f"w.{c}").alias(c) for c in values])
         )
 
-    def compact(self) -> None:
-        """Fold the deltas into a new version's snapshot."""
-        self._publish(self.read())
-
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
@@ -140,9 +142,3 @@ class StatusTable:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return self.spark.createDataFrame([], schema)
             raise
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
