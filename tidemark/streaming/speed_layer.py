@@ -27,7 +27,7 @@ from tidemark.operators.history import BATCH_ORIGIN, BATCH_SECONDS, arrival_inte
 from tidemark.operators.status import EVENT_ORDER, named_users, newest_by
 from tidemark.schemas import ARCHIVE, ARCHIVE_COLUMNS, CLICK_COLUMNS, ENVELOPE, LEDGER, POSITION_COLUMNS, QUARANTINE
 from tidemark.sources import messages as msg
-from tidemark.streaming.status_table import ARRIVAL, EVENT_TIME, MODE_ORDER, StatusTable
+from tidemark.streaming.status_table import EVENT_TIME, MODE_ORDER, StatusTable
 
 DEFAULT_TRIGGER = "5 seconds"
 
