@@ -37,6 +37,7 @@ NUMBERS = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9])*")
 WORDS = re.compile(r"[^\s]++")
 
 TRAINING_DOCUMENTS = 2000
+CANDIDATES = 4
 SURE = 0.8
 ROUNDS = 12
 AGREEMENT = 6.0
@@ -257,9 +258,14 @@ def find(texts: list[str], field: RandomField) -> list[tuple[list, list]]:
 
 
 def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> RandomField:
-    """Fit the field on at most ``most`` documents that hold personal data,
-    the first by a hash of the text."""
-    hinted = docs.select("text").filter(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 ().-]{5,}[0-9]"))
+    """Fit the field on at most ``most`` documents that hold personal data.
+
+    A hash threshold first thins the documents to about ``CANDIDATES`` times
+    as many, whatever their number, so that the driver receives no more.
+    """
+    share = min(1.0, CANDIDATES * most / max(docs.count(), 1))
+    thinned = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
+    hinted = thinned.select("text").filter(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 ().-]{5,}[0-9]"))
     texts = [row["text"] for row in _short_first(hinted, most)]
     return fit(graph([mentions(text, certain(text)) for text in texts]))
 
