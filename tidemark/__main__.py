@@ -13,7 +13,7 @@ import importlib
 import inspect
 import sys
 
-MODULES = ("ingest", "status", "history", "archive", "offsets", "landing", "reports", "quality")
+MODULES = ("archive", "history", "ingest", "journeys", "landing", "offsets", "quality", "reports", "serving", "status")
 
 
 def jobs() -> dict[str, object]:

@@ -43,11 +43,20 @@ def page_of(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-def referrer_host(referrer: Column) -> Column:
+def _host_text(url: Column) -> Column:
     """Lower-cased text between the first '://' and the next '/', '?', '#'
-    or the end. A null or empty referrer, or one without '://', gives
-    '(none)'."""
-    at = F.instr(referrer, "://")
-    rest = referrer.substr(at + F.lit(3), F.lit(1 << 30))
-    host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
-    return F.when(F.coalesce(at > 0, F.lit(False)), F.lower(host)).otherwise(F.lit("(none)"))
+    or the end; null without '://'."""
+    at = F.instr(url, "://")
+    host = F.regexp_extract(url.substr(at + F.lit(3), F.length(url)), r"^([^/?#]*)", 1)
+    return F.when(at > 0, F.lower(host))
+
+
+def referrer_host(referrer: Column) -> Column:
+    """The referrer's host. A null or empty referrer, or one without '://',
+    gives '(none)'."""
+    return F.coalesce(_host_text(referrer), F.lit("(none)"))
+
+
+def url_host(url: Column) -> Column:
+    """The URL's host, null if it has none."""
+    return F.nullif(_host_text(url), F.lit(""))

@@ -97,6 +97,22 @@ def purchase_revenue_by_day(clicks: DataFrame) -> DataFrame:
     )
 
 
+def daily_metrics(clicks: DataFrame) -> DataFrame:
+    """Clicks, users, sessions, purchases and revenue per UTC day."""
+    bought = _is_purchase()
+    return (
+        clicks.select(_day(clicks).alias("dt"), _non_empty_user().alias("user_id"), "session_id", "cart_amount", bought.alias("bought"))
+        .groupBy("dt")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.countDistinct("user_id").alias("users"),
+            F.countDistinct("session_id").alias("sessions"),
+            F.count_if("bought").alias("purchases"),
+            F.coalesce(F.sum(F.when(F.col("bought"), F.col("cart_amount"))), F.lit(0.0)).alias("revenue"),
+        )
+    )
+
+
 def conversion_funnel(clicks: DataFrame) -> DataFrame:
     """Per day, users who viewed, added to cart, purchased, and did all three.
 
