@@ -17,8 +17,7 @@ from tidemark.session import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.score_documents(docs, read_table(spark, data_dir, "labels"))
-    return scored.filter(F.col("score") >= quality.THRESHOLD).drop("score")
+    return quality.good_documents(docs, read_table(spark, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

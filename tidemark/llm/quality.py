@@ -41,7 +41,7 @@ BYTE_CLASSES = (
     bytes(range(128, 256)),
 )
 LENGTH_STEPS = 16
-STATISTICS = len(BYTE_CLASSES) + 6 + LENGTH_STEPS
+STATISTICS = len(BYTE_CLASSES) + 7 + LENGTH_STEPS
 SIZE = WORD_BUCKETS + STATISTICS
 
 
@@ -65,7 +65,8 @@ def features(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     lower = LOWER[data]
     counts = np.diff(firsts)
     row = np.repeat(np.arange(n), counts)
-    buckets = (range_hashes(lower, starts, ends) % np.uint64(WORD_BUCKETS)).astype(np.int64)
+    hashes = range_hashes(lower, starts, ends)
+    buckets = (hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)
     cells, times = np.unique(row * WORD_BUCKETS + buckets, return_counts=True)
     word_row, bucket = np.divmod(cells, WORD_BUCKETS)
     total = np.maximum(counts, 1)
@@ -87,8 +88,11 @@ def features(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     shares[:, more + 3] = np.minimum(np.bincount(row, ends - starts, n) / total / 20, 1)
     shares[:, more + 4] = np.bincount(row, marks, n) / total
     shares[:, more + 5] = counts == 0
+    # Words that only repeat the one before them.
+    again = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
+    shares[:, more + 6] = np.bincount(row[1:], again, n) / total
     step = np.minimum(np.log2(np.diff(rows) + 1).astype(int), LENGTH_STEPS - 1)
-    shares[np.arange(n), more + 6 + step] = 1
+    shares[np.arange(n), more + 7 + step] = 1
     stat_row, stat = np.nonzero(shares)
 
     every = np.concatenate((word_row, stat_row))
@@ -193,11 +197,13 @@ def training_examples(docs: DataFrame, labels: DataFrame, most: int = TRAINING_D
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """All rows of ``docs`` (doc_id, text) with ``score``.
+    """All rows of ``docs`` (doc_id, text) with ``score``, which replaces a
+    column of that name.
 
     A score depends on the text alone. Null texts are empty and score like
     empty ones.
     """
+    docs = docs.drop("score")
     columns = [*docs.columns, "score"]
     shared = docs.sparkSession.sparkContext.broadcast(fit(training_examples(docs, labels, most)))  # of fixed size
 
@@ -210,6 +216,18 @@ def score_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
     return map_batches(docs, of_batches, schema)
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(training_examples(docs, labels, most)))  # of fixed size
+    place = docs.columns.index("text")
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch.column(place)) >= threshold))
+
+    return map_batches(docs, of_batches, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, with a model trained on labelled
     documents outside the held-out fifth."""
