@@ -4,17 +4,18 @@ equal the batch jobs for any batching and across restarts."""
 import glob
 import os
 import shutil
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import rows
+from helpers import instant, plain_clicks, prow, rows
 from tidemark.functions.timefn import utc_day
 from tidemark.operators import history
 from tidemark.operators import status as ops
 from tidemark.plans import ingest, status
 from tidemark.sources import messages as msg
-from tidemark.streaming import counts, speed_layer
+from tidemark.streaming import carts, counts, speed_layer
 from tidemark.streaming.status_table import ARRIVAL, EVENT_TIME, StatusTable
 
 
@@ -149,6 +150,12 @@ def test_copies_in_different_batches_count_once(spark, small_dir, tmp_path):
     paths = speed_layer.run_speed_layer(spark, stream, str(tmp_path / "out"), None, EVENT_TIME, available_now=True)
     assert copies.count() > 0
     assert rows(speed_layer.read_stream_archive(spark, paths).drop("dt")) == rows(ingest.decode_clicks(spark, small_dir))
+    ends = messages.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset") + 1)
+    ranges = speed_layer.read_ledger(spark, paths).drop("batch_id")
+    assert rows(ranges) == rows(ends)
+    counts.start_event_counts(stream, str(tmp_path / "ev"), str(tmp_path / "cp"), available_now=True).awaitTermination()
+    assert rows(counts.read_event_counts(spark, str(tmp_path / "ev"))) == rows(
+        msg.clicks(spark, small_dir).groupBy("event").agg(F.count(F.lit(1))))
 
 
 def test_failing_branch_stops_the_other(spark, tmp_path):
@@ -231,6 +238,43 @@ def test_running_counts(spark, small_dir, day_files, tmp_path):
     assert rows(counts.read_daily_active_users(spark, str(tmp_path / "dau"))) == rows(dau)
 
 
+def plain_left_carts(data_dir):
+    """Carts left, from each user's clicks in order."""
+    of_user = defaultdict(list)
+    for c in plain_clicks(data_dir).to_dict("records"):
+        if isinstance(c["user_id"], str) and c["user_id"]:
+            of_user[c["user_id"]].append(c)
+    for clicks in of_user.values():
+        clicks.sort(key=lambda c: (c["date"], c["src_partition"], c["src_offset"], c["src_topic"]))
+        for click, after in zip(clicks, [*clicks[1:], None]):
+            bought = isinstance(click["event"], str) and click["event"].strip().lower() == "purchase"
+            if click["cart_amount"] > 0 and not bought and (after is None or after["date"] - click["date"] >= 1_800_000):
+                yield (click["src_topic"], click["src_partition"], click["src_offset"], click["user_id"],
+                       click["session_id"], click["cart_amount"], instant(click["date"]))
+
+
+def test_left_carts_survive_restart_and_late_clicks(spark, small_dir, day_files, tmp_path):
+    want = prow(plain_left_carts(small_dir))
+    # The later days arrive first, so that late clicks disprove some reports.
+    half = len(day_files) // 2
+    for start, part in ((0, day_files[half:]), (half + 1, day_files[:half])):
+        land(part, str(tmp_path / "in"), start=start)
+        stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), max_files_per_trigger=3)
+        carts.start_left_carts(stream, str(tmp_path / "carts"), str(tmp_path / "cp"), available_now=True).awaitTermination()
+    assert want and rows(carts.read_left_carts(spark, str(tmp_path / "carts"))) == want
+
+
+def test_late_click_withdraws_a_left_cart(spark):
+    # Clicks made up for the test: half an hour apart, then one between.
+    schema = "user_id string, session_id string, event string, cart_amount double, date long, src_topic string, src_partition int, src_offset long"
+    early = [("u", "s", "click", 5.0, 1_000, "t", 0, 0), ("u", "s", "click", 5.0, 1_801_000, "t", 0, 1),
+             ("u", "s", " Purchase", 5.0, 1_801_001, "t", 0, 2)]
+    late = [("u", "s", None, 0.0, 1_800_999, "t", 0, 3)]
+    first, second = (carts.slot_clicks(spark.createDataFrame(part, schema)) for part in (early, late))
+    assert [r.src_offset for r in carts.left_carts(first).collect()] == [0]
+    assert carts.left_carts(first.union(second)).count() == 0
+
+
 def test_stream_source_delivers_every_record(spark, small_dir, day_files, tmp_path):
     land(day_files, str(tmp_path / "in"))
     stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), topics=["web-clicks", "app-clicks"],

@@ -92,6 +92,11 @@ def test_resume_is_inclusive_and_keeps_unlisted_partitions(spark):
     assert rows(offsets.read_from(msgs, pos)) == [("t", 0, 3), ("t", 0, 4), ("t", 1, 7)]
 
 
+def test_resume_filters_the_scan_and_shuffles_no_message(spark, small_dir):
+    plan = offset_jobs.resume_from_offsets(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(off" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_ledger_gap_check(spark):
     schema = "topic string, partition int, batch_id long, committed_at timestamp, from_offset string, until_offset string"
     ts = F.current_timestamp()

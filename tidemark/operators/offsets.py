@@ -3,10 +3,7 @@ ledger.
 
 Stored offsets arrive as decimal text; they are cast to numbers before any
 comparison, so '100' beats '99'. Position tables hold one row per topic
-partition. Joins of messages against them are equi-joins on (topic,
-partition); with adaptive execution Spark measures the aggregated position
-table at run time and broadcasts it when it is small, falling back to a
-shuffle join otherwise.
+partition, so a job may collect them before it reads any message.
 """
 
 from __future__ import annotations
@@ -55,9 +52,22 @@ def archive_end_offsets(archive: DataFrame) -> DataFrame:
 
 def read_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after their partition's position, inclusive; partitions
-    without a position are read from the start. Copies stay copies."""
-    pos = positions.select("topic", "partition", F.col("until_offset").alias("__from"))
-    joined = messages.join(pos, ["topic", "partition"], "left")
+    without a position are read from the start. Copies stay copies.
+
+    The positions, one row per partition, are collected first. Each topic's
+    least position becomes a filter of the scan, which skips older row
+    groups; the exact positions are then broadcast, so no message is
+    shuffled.
+    """
+    rows = positions.where("until_offset is not null").select("topic", "partition", "until_offset").collect()
+    of_topic: dict[str, dict[int, int]] = {}
+    for r in rows:
+        of_topic.setdefault(r["topic"], {})[r["partition"]] = r["until_offset"]
+    for topic, known in of_topic.items():
+        unlisted = (F.col("topic") != topic) | ~F.col("partition").isin(*known)
+        messages = messages.where(unlisted | (F.col("offset") >= min(known.values())))
+    pos = messages.sparkSession.createDataFrame(rows, "topic string, partition int, __from long")
+    joined = messages.join(F.broadcast(pos), ["topic", "partition"], "left")
     return joined.where(F.col("__from").isNull() | (F.col("offset") >= F.col("__from"))).select(*messages.columns)
 
 

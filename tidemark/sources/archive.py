@@ -9,7 +9,7 @@ retried append adds nothing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefn import millis_to_utc_day
@@ -50,10 +50,11 @@ def append(spark: SparkSession, clicks: DataFrame, path: str) -> int:
     """Append clicks to the archive, each position once, partitioned by dt.
 
     Positions already archived are skipped with a left anti-join on the
-    position. The existing archive is read only for the days being written
-    (their list is one row per day), so the check stays proportional to
-    the new data, and a retried append changes nothing. Returns the number
-    of rows written; an empty input writes nothing.
+    position. The existing archive is read only for the days being written,
+    so the check stays proportional to the new data, and a retried append
+    changes nothing. The list of days has one entry per calendar day of the
+    years 1 to 9999 at most. Returns the number of rows written; an empty
+    input writes nothing.
     """
     rows = with_day(clicks).distinct().persist()
     try:
@@ -64,17 +65,13 @@ def append(spark: SparkSession, clicks: DataFrame, path: str) -> int:
         if _path_exists(spark, path):
             existing = read_archive(spark, path).where(F.col("dt").isin(days)).select("dt", *POSITION_COLUMNS)
             fresh = rows.join(existing, ["dt", *POSITION_COLUMNS], "left_anti")
-        fresh = fresh.persist()
-        try:
-            n = fresh.count()
-            if n:
-                # Rebalance by day: few, full files per day, hot days split.
-                fresh.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
-        finally:
-            fresh.unpersist()
+        written = Observation()
+        # Rebalance by day: few, full files per day, hot days split.
+        fresh = fresh.hint("rebalance", "dt").observe(written, F.count(F.lit(1)).alias("rows"))
+        fresh.write.mode("append").partitionBy("dt").parquet(path)
+        return written.get["rows"]
     finally:
         rows.unpersist()
-    return n
 
 
 def compact(spark: SparkSession, source: str, target_root: str) -> str:

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefn import millis_to_utc_day
 from tidemark.sources import messages as msg
-from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, decode_batch, run_id
+from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
 
-EVENT_COUNT_DELTA = T.StructType([
+EVENT_OFFSETS = T.StructType([
     T.StructField("event", T.StringType()),
-    T.StructField("clicks", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("src_topic", T.StringType()),
+    T.StructField("src_partition", T.IntegerType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("offsets", T.BinaryType()),
 ])
 
 
@@ -22,9 +24,10 @@ def start_event_counts(stream: DataFrame, path: str, checkpoint: str, available_
                        trigger: str = "5 seconds") -> StreamingQuery:
     """Count accepted clicks per exact event text after every micro-batch.
 
-    Each batch stores its own counts in its ``batch_id`` partition; the
-    running totals are their sum (``read_event_counts``), so a replayed
-    batch replaces its own counts and nothing is counted twice.
+    Each batch stores, per event and partition, which offsets it saw: one
+    bitmap for each stretch of 32,768 offsets. The running totals are the
+    bits set in the union of all bitmaps (``read_event_counts``), so a
+    record counts once however often and in however many batches it arrives.
     """
 
     run = run_id(stream.sparkSession, checkpoint)
@@ -32,8 +35,12 @@ def start_event_counts(stream: DataFrame, path: str, checkpoint: str, available_
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        counts = decode_batch(batch).where("accepted").groupBy("event").agg(F.count(F.lit(1)).alias("clicks"))
-        _overwrite_batch(counts, path, batch_id, run=run)
+        seen = (
+            msg.decode_messages(batch, keep=()).where("accepted")
+            .groupBy("event", "src_topic", "src_partition", F.bitmap_bucket_number("src_offset").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("src_offset")).alias("offsets"))
+        )
+        _overwrite_batch(seen, path, batch_id, run=run)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
@@ -41,9 +48,11 @@ def start_event_counts(stream: DataFrame, path: str, checkpoint: str, available_
 
 
 def read_event_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Running clicks per event: the sum of all batches' counts."""
-    deltas = _read_or_empty(spark, path, EVENT_COUNT_DELTA)
-    return deltas.groupBy("event").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    """Running clicks per event: the distinct offsets of all batches."""
+    seen = _read_or_empty(spark, path, EVENT_OFFSETS)
+    united = seen.groupBy("event", "src_topic", "src_partition", "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("offsets")).alias("clicks"))
+    return united.groupBy("event").agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
 
 def daily_active_users_stream(stream: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -265,8 +265,18 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def read_ledger(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    return _read_or_empty(spark, paths.ledger, LEDGER).select("topic", "partition", "batch_id",
-                                                              "from_offset", "until_offset")
+    """The offsets each batch was the first to consume, per (topic, partition).
+
+    A batch that also received copies of earlier records starts where those
+    end; one that received nothing else has no row. The window sees one row
+    per batch.
+    """
+    earlier = (Window.partitionBy("topic", "partition").orderBy("from_offset", "until_offset", "batch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    first_new = F.greatest("from_offset", F.max("until_offset").over(earlier))
+    ranges = _read_or_empty(spark, paths.ledger, LEDGER).withColumn("__first", first_new)
+    return ranges.where(F.col("__first") < F.col("until_offset")).select(
+        "topic", "partition", "batch_id", F.col("__first").alias("from_offset"), "until_offset")
 
 
 def read_quarantine(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
