@@ -241,7 +241,7 @@ def find(texts: list[str], field: RandomField) -> list[tuple[list, list]]:
     """For each whole text the certain spans and all spans, both as (kind
     number, start, end) by kind, then start."""
     known = [certain(text) for text in texts]
-    found = [mentions(text, spans) if spans else [] for text, spans in zip(texts, known)]
+    found = [mentions(text, spans) for text, spans in zip(texts, known)]
     g = graph(found)
     chances = field.chances(g) if len(g.labels) else np.zeros((0, len(LABELS)))
     kind = chances[:, :NONE].argmax(axis=1) if len(chances) else chances
