@@ -86,6 +86,22 @@ def test_model_beats_counts_on_held_out_documents(spark, data_root):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_model_learns_from_every_document(spark):
+    docs = spark.range(0, 6000, 1, 5).selectExpr("id as doc_id", "concat('red green blue ', id % 7) as text")
+    frequent = language_model.frequent_tokens(language_model.count_tokens(docs))
+    model, learned = language_model.train(docs, frequent)
+    assert learned == frequent.total == 6000 * 5
+    assert all(np.isfinite(w).all() for w in model.weights.values())
+
+
+def test_streams_hold_every_place():
+    for n in (1, 15, 16, 2047, 2048, 5000):
+        places = np.arange(n)
+        parts = language_model.joined(np.array_split(places, 3), 4096)
+        cut = [block.T.ravel() for part in parts for block in language_model.streams(part)]
+        assert (np.concatenate(cut) == places).all()
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = np.concatenate((draw.normal(size=(2500, 16)), np.repeat(draw.normal(size=(1, 16)), 600, 0), 5 + draw.normal(size=(900, 16)) / 9))

@@ -3,18 +3,21 @@
 The model reads one word after the other; its state runs through the whole
 document. Words are predicted in two steps, first their class, then the
 word within it. It is trained with backpropagation through short windows,
-on a bounded sample; word counts come from all training documents. Words
+on all training documents: in each round every task trains a copy on its
+part of them, and the copies are averaged. Words
 outside the model's vocabulary share one token and are told apart by their
 counts, so every text has a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,12 @@ FREQUENT = 1 << 17
 CLASS_WORDS = 64
 CLASSES = 64
 STATE = 24
-TRAINING_DOCUMENTS = 2500
-TRAINING_TOKENS = 1_500_000
+ROUNDS = 4
+COPY_TOKENS = 1 << 19  # a copy of the model is worth sending for so many tokens
 STREAMS = 128
 STEPS = 16
+HELD_TOKENS = 128 * STREAMS * STEPS
+BLOCK = 1 << 13
 SOFTMAX_ROWS = 1 << 15
 
 
@@ -97,6 +102,12 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
 class RecurrentModel:
     """A gated recurrent network over token places, most frequent first.
 
@@ -118,6 +129,16 @@ class RecurrentModel:
         }
         self.weights = {name: w.astype(np.float32) for name, w in self.weights.items()}
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, flat: np.ndarray) -> None:
+        at = 0
+        for name, w in self.weights.items():
+            self.weights[name] = flat[at : at + w.size].reshape(w.shape)
+            at += w.size
+
     def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what backpropagation needs."""
         given, own = self.weights["inputs"][before], state @ self.weights["states"]
@@ -182,15 +203,18 @@ class RecurrentModel:
         n = len(flat)
         kind, word = np.divmod(flat, CLASS_WORDS)
         grads = {name: np.zeros_like(x) for name, x in w.items()}
-        error = np.exp(log_softmax(h @ w["classes"] + w["class_bias"]))
+        error = softmax(h @ w["classes"] + w["class_bias"])
         error[np.arange(n), kind] -= 1
         grads["classes"], grads["class_bias"] = h.T @ error, error.sum(axis=0)
         back = error @ w["classes"].T
-        for k in np.unique(kind):
-            mine = np.flatnonzero(kind == k)
-            error = np.exp(log_softmax(h[mine] @ w["words"][k] + w["word_bias"][k]))
+        order = np.argsort(kind, kind="stable")
+        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        for k in np.flatnonzero(np.diff(cuts)):
+            mine = order[cuts[k] : cuts[k + 1]]
+            own = h[mine]
+            error = softmax(own @ w["words"][k] + w["word_bias"][k])
             error[np.arange(len(mine)), word[mine]] -= 1
-            grads["words"][k], grads["word_bias"][k] = h[mine].T @ error, error.sum(axis=0)
+            grads["words"][k], grads["word_bias"][k] = own.T @ error, error.sum(axis=0)
             back[mine] += error @ w["words"][k].T
         back = back.reshape(len(places), -1, STATE)
         later = np.zeros_like(state)
@@ -214,31 +238,103 @@ class RecurrentModel:
     end = 0
 
 
-def fit(model: RecurrentModel, places: np.ndarray, rate: float = 0.01) -> None:
+def joined(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The same places in arrays of ``size``, the last one shorter."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part)
+        if n >= size:
+            whole = np.concatenate(held)
+            for at in range(0, n - size + 1, size):
+                yield whole[at : at + size]
+            held, n = [whole[n - n % size :]], n % size
+    if n:
+        yield np.concatenate(held)
+
+
+def streams(places: np.ndarray) -> Iterator[np.ndarray]:
+    """All places, cut into parallel streams [step, stream]: STREAMS long
+    ones, then short ones from what is left over."""
+    whole = len(places) - len(places) % (STREAMS * STEPS)
+    even = len(places) - len(places) % STEPS
+    for first, last, width in ((0, whole, STREAMS), (whole, even, (even - whole) // STEPS), (even, len(places), 1)):
+        if last > first:
+            yield places[first:last].reshape(width, -1).T
+
+
+def fit(model: RecurrentModel, parts: Iterable[np.ndarray], rate: float = 0.01) -> int:
     """Train on a sequence of documents, cut into parallel streams and short
-    windows; states are carried from window to window."""
-    length = len(places) // STREAMS // STEPS * STEPS
-    if not length:
-        return
-    streams = places[: STREAMS * length].reshape(STREAMS, length).T
-    before = np.concatenate((np.full((1, STREAMS), model.end), streams[:-1]))
+    windows; states are carried from window to window. Returns the number of
+    places learned from, which is all of them."""
     mean = {name: np.zeros_like(w) for name, w in model.weights.items()}
     square = {name: np.zeros_like(w) for name, w in model.weights.items()}
-    state = np.zeros((STREAMS, STATE), np.float32)
-    windows = length // STEPS
-    for i in range(windows):
-        at = slice(i * STEPS, (i + 1) * STEPS)
-        grads, state = model.gradients(state, before[at], streams[at])
-        pace = np.float32(rate * (1 - i / windows) * np.sqrt(1 - 0.999 ** (i + 1)) / (1 - 0.9 ** (i + 1)))
-        for name, grad in grads.items():
-            mean[name] += np.float32(0.1) * (grad - mean[name])
-            square[name] += np.float32(0.001) * (grad * grad - square[name])
-            model.weights[name] -= pace * mean[name] / (np.sqrt(square[name]) + np.float32(1e-6))
-
-
-def train(docs: DataFrame, frequent: Frequent, most: int = TRAINING_DOCUMENTS) -> RecurrentModel:
-    """Fit a model on about ``most`` of ``docs``, chosen by hash, and at most
-    TRAINING_TOKENS of their tokens."""
+    learned = windows = 0
+    for part in joined(parts, HELD_TOKENS):
+        for after in streams(part):
+            before = np.concatenate((np.full((1, after.shape[1]), model.end), after[:-1]))
+            state = np.zeros((after.shape[1], STATE), np.float32)
+            for at in range(0, len(after), STEPS):
+                window = after[at : at + STEPS]
+                grads, state = model.gradients(state, before[at : at + STEPS], window)
+                windows += 1
+                learned += window.size
+                pace = np.float32(rate * np.sqrt(1 - 0.999**windows) / (1 - 0.9**windows))
+                weight = np.float32(window.size / (STREAMS * STEPS))  # a small window counts for less
+                for name, grad in grads.items():
+                    grad *= weight
+                    mean[name] += np.float32(0.1) * (grad - mean[name])
+                    square[name] += np.float32(0.001) * (grad * grad - square[name])
+                    model.weights[name] -= pace * mean[name] / (np.sqrt(square[name]) + np.float32(1e-6))
+    return learned
+
+
+def trained_copies(docs: DataFrame, frequent: Broadcast, model: RecurrentModel, rate: float) -> DataFrame:
+    """The weights of ``model`` after training in each task on all of its
+    documents, in blocks: block, n (tokens learned from) and weights."""
+    start = docs.sparkSession.sparkContext.broadcast(model)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.value
+        copy = deepcopy(start.value)
+
+        def places() -> Iterator[np.ndarray]:
+            for batch in batches:
+                for _, data, rows in slices(batch.column(0)):
+                    at = known.find(tokens(data, rows)[0])
+                    yield np.where(at >= 0, np.minimum(known.places[at], UNKNOWN), UNKNOWN)
+
+        n = fit(copy, places(), rate)
+        if n:
+            flat = copy.flat()
+            for block, at in enumerate(range(0, len(flat), BLOCK)):
+                columns = [pa.array([block]), pa.array([n]), pa.array([flat[at : at + BLOCK]], pa.list_(pa.float32()))]
+                yield pa.record_batch(columns, names=["block", "n", "weights"])
+
+    return map_batches(docs.select("text"), of_batches, "block long, n long, weights array<float>")
+
+
+def averaged(copies: DataFrame) -> DataFrame:
+    """Each block once: n in all and the mean weights, where a copy counts by
+    its tokens. A task holds one sum per block, however many copies there are."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for block, n, weights in zip(*(batch.column(i) for i in range(3))):
+                total = sums.setdefault(block.as_py(), [0, 0.0])
+                total[0] += n.as_py()
+                total[1] = total[1] + n.as_py() * np.asarray(weights.values, np.float64)
+        for block, (n, total) in sums.items():
+            columns = [pa.array([block]), pa.array([n]), pa.array([(total / n).astype(np.float32)], pa.list_(pa.float32()))]
+            yield pa.record_batch(columns, names=["block", "n", "weights"])
+
+    return map_batches(copies.repartition("block"), of_batches, copies.schema)
+
+
+def train(docs: DataFrame, frequent: Frequent, rounds: int = ROUNDS) -> tuple[RecurrentModel, int]:
+    """Fit a model on all ``docs``, each in one of the rounds; also returns
+    the number of tokens learned from."""
     counts = np.zeros(VOCABULARY)
     inside = frequent.places < UNKNOWN
     counts[frequent.places[inside]] = frequent.counts[inside]
@@ -246,23 +342,17 @@ def train(docs: DataFrame, frequent: Frequent, most: int = TRAINING_DOCUMENTS) -
     model = RecurrentModel(counts)
     end = frequent.find(np.array([END]))[0]
     model.end = int(min(frequent.places[end], UNKNOWN)) if end >= 0 else UNKNOWN
-    documents = int(frequent.counts[end]) if end >= 0 else 0
-    share = min(1.0, most / max(documents, 1))
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, rows in slices(batch.column(0)):
-                at = frequent.find(tokens(data, rows)[0])
-                places = np.where(at >= 0, np.minimum(frequent.places[at], UNKNOWN), UNKNOWN)
-                yield pa.record_batch([pa.array([places.astype(np.int16)], pa.list_(pa.int16()))], names=["places"])
-
-    if documents:
-        found = map_batches(chosen.select("text"), of_batches, "places array<short>").toArrow()["places"]
-        places = [np.asarray(x.values, np.int64) for x in found]
-        if places:
-            fit(model, np.concatenate(places)[:TRAINING_TOKENS])
-    return model
+    learned = 0
+    if frequent.total:
+        known = docs.sparkSession.sparkContext.broadcast(frequent)
+        copies = -(-frequent.total // (rounds * COPY_TOKENS))
+        for i in range(rounds):
+            mine = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == i).coalesce(copies)
+            blocks = sorted(averaged(trained_copies(mine, known, model, 0.01 * (1 - i / rounds))).collect())
+            if blocks:
+                model.set_flat(np.concatenate([np.array(b["weights"], np.float32) for b in blocks]))
+                learned += blocks[0]["n"]
+    return model, learned
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -274,7 +364,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(count_tokens(training), "token-counts")
     frequent = frequent_tokens(counts)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, train(training, frequent)))  # both of fixed size
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, train(training, frequent)[0]))  # both of fixed size
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Words outside the vocabulary share the probability of their token by smoothed count.
     inside = frequent.places < UNKNOWN
