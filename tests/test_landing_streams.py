@@ -106,6 +106,30 @@ def test_batch_folder_ingest_reads_whole_files(spark, odd_dir, table, tmp_path):
     assert again.accepted.count() == result.accepted.count()
 
 
+def test_large_file_is_read_in_parts(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Lines are made up for the test: a byte-order mark, carriage returns, empty lines, no final newline.
+    texts = {"a": ["\ufefffirst", *[f"line {i}\r" * (i % 4) for i in range(3000)], "last"], "b": ["", "x", ""], "c": ["é"]}
+    for name, lines in texts.items():
+        (folder / name).write_bytes(("\n".join(lines) + "\n" * (name != "a")).encode())
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        assert landing.file_blocks(spark.read, str(folder)).select("file_name", "block").distinct().count() > 5
+        got = landing.read_landing_folder(spark, str(folder)).collect()
+        replay.start_replay(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "cp"), available_now=True,
+                            max_files_per_trigger=3).awaitTermination()
+        replayed = replay.read_replay(spark, str(tmp_path / "out")).orderBy("offset").collect()
+    finally:
+        spark.conf.set(key, before)
+    want = [(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)]
+    assert sorted((r.file_name[-1], r.line_no, r.line) for r in got) == want
+    assert [r.offset for r in replayed] == list(range(len(want)))
+    assert sorted(bytes(r.value) for r in replayed) == sorted(line.encode() for *_, line in want)
+
+
 def test_json_scan_keeps_case_distinct_keys(spark, odd_dir, table, tmp_path):
     folder = str(tmp_path / "landing")
     land_files(table, folder)

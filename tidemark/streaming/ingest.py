@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.schemas import CLICK_FIELDS
 from tidemark.sources import landing
-from tidemark.streaming.replay import file_lines, landed_files
+from tidemark.streaming.replay import landed_files
 from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
 
 INGESTED = T.StructType(
@@ -81,7 +81,7 @@ def start_folder_stream(spark: SparkSession, folder: str, out: str, checkpoint:
     run = run_id(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = file_lines(batch).select(
+        lines = landing.numbered_lines(batch).select(
             "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
         decoded = landing.decode_lines(lines).persist()
         try:

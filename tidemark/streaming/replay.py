@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.landing import REPLAY_TOPIC, file_bases
+from tidemark.sources.landing import REPLAY_TOPIC, file_bases, file_blocks, numbered_lines
 from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
 
 REPLAYED = T.StructType([
@@ -32,25 +32,10 @@ NEXT = T.StructType([T.StructField("next_offset", T.LongType()), T.StructField("
 
 
 def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of whole landed files, oldest first, ``max_files_per_trigger``
-    per micro-batch (one by default)."""
-    return (
-        spark.readStream.format("text").option("wholetext", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(folder)
-        .select(F.col("_metadata.file_path").alias("file_name"),
-                F.col("_metadata.file_modification_time").alias("file_modified"),
-                F.col("value").alias("text"))
-    )
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Lines of whole-file rows, split on newline only; one final newline
-    ends the last line rather than starting an empty one."""
-    body = F.regexp_replace(F.col("text"), "\n\\z", "")
-    return files.select(
-        "file_name", "file_modified",
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    ).where(F.col("text") != "")
+    """Stream of the lines of landed files, oldest file first,
+    ``max_files_per_trigger`` files per micro-batch (one by default). Each
+    batch is numbered with ``landing.numbered_lines``."""
+    return file_blocks(spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)), folder)
 
 
 def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
@@ -68,7 +53,7 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
         base = earlier.agg(F.max("next_offset")).first()[0] or 0
         # Files of the batch in landing order, each starting after the lines
         # of the files before it; a line's offset adds its position.
-        lines = file_lines(batch)
+        lines = numbered_lines(batch)
         files = lines.groupBy("file_name", "file_modified").agg(F.count(F.lit(1)).alias("n"))
         bases = file_bases(files).select("file_name", "base")
         numbered = lines.join(bases, "file_name").select(
