@@ -175,7 +175,8 @@ def mixed(docs: DataFrame, shards: int = 8, seed: int = 7) -> DataFrame:
     drawn = draws(row, plan_mix(docs, shards, seed), seed)
     copies = drawn.select("row", "plan_key", F.posexplode("shards").alias("turn", "shard"))
     order = F.xxhash64(F.lit(seed), "plan_key", "turn")
-    return copies.withColumn("order", order).sortWithinPartitions("shard", "order").select("row.*")
+    dealt = copies.withColumn("order", order).repartitionByRange("shard", "order")
+    return dealt.sortWithinPartitions("shard", "order").select("row.*")
 
 
 def mix_documents(docs: DataFrame, shards: int = 8, seed: int = 7) -> DataFrame:
