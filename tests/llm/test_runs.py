@@ -42,7 +42,7 @@ def plain_runs(words):
                 i += 1
             length = i - start + q
             passage = words[start : start + length]
-            if length >= max(6, 4 * q) and all(passage[r:] != passage[:-r] for r in range(1, q)):
+            if length >= max(6, 4 * q) and all(passage[r:] != passage[:-r] for r in range(1, q) if q % r == 0):
                 found.append((start, length, q))
             i += 1
     return sorted(found, key=lambda r: (r[0], r[2]))
