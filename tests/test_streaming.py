@@ -15,7 +15,8 @@ from tidemark.operators import history
 from tidemark.operators import status as ops
 from tidemark.plans import ingest, status
 from tidemark.sources import messages as msg
-from tidemark.streaming import carts, counts, speed_layer
+from tidemark.streaming import carts, counts, speed_layer, upkeep
+from tidemark.streaming.batch_table import BatchTable
 from tidemark.streaming.status_table import ARRIVAL, EVENT_TIME, StatusTable
 
 
@@ -116,29 +117,117 @@ def test_batches_written_during_compaction_count(spark, tmp_path):
     table = StatusTable(spark, str(tmp_path / "t"))
     table.create(None)
     table.write_batch(winner(spark, "a", 100, 1), 0)
-    folded = table._written(1)
-    rows = table._resolved()
-    rows.count()
-    table.write_batch(winner(spark, "b", 200, 2), 1)
-    table._publish(rows, folded)
-    assert [r.lastsessionid for r in table.read().collect()] == ["b"]
+    table.write_batch(winner(spark, "a", 100, 1), 1)
+    newest = table.fold
 
+    def fold_slowly(rows):
+        merged = newest(rows)
+        assert [r.lastsessionid for r in merged.collect()] == ["a"]
+        table.write_batch(winner(spark, "b", 200, 2), 2)
+        return merged
 
-def test_half_written_version_blocks_nothing(spark, tmp_path):
-    table = StatusTable(spark, str(tmp_path / "t"))
-    with pytest.raises(RuntimeError):
-        table.versions.publish(_fail_after_writing(spark))
-    assert not table.exists()
-    table.create(None)
-    table.truncate()
-    assert table.read().count() == 0
+    table.fold = fold_slowly
+    assert table.compact()
+    assert [r.lastsessionid for r in table.read().collect()] == ["b"]
 
 
-def _fail_after_writing(spark):
-    def write(folder):
-        spark.range(1).write.parquet(f"{folder}/base")
-        raise RuntimeError("the job died here")
-    return write
+def test_half_written_parts_block_nothing(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "t"), spark.range(1).schema)
+    failing = BatchTable(spark, str(tmp_path / "t"), spark.range(1).schema, fold=_fail)
+    for batch_id in range(3):
+        table.write_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    # A batch whose writer died before the end has no marker.
+    spark.range(99).write.parquet(str(tmp_path / "t" / "batches" / "run=0" / "block=000000000" / "batch=000000000003-dead"))
+    with pytest.raises(RuntimeError):
+        failing.compact()
+    assert rows(table.read()) == [(0,), (1,), (2,)]
+    assert table.compact()
+    table.write_batch(spark.range(3, 4), 3)
+    assert rows(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
+def _fail(rows):
+    raise RuntimeError("the job died here")
+
+
+def test_upkeep_keeps_few_files_and_rewrites_little(spark, tmp_path):
+    written = []
+
+    def fold(rows):
+        written.append(rows.count())
+        return rows.coalesce(1)
+
+    table = BatchTable(spark, str(tmp_path / "t"), spark.range(1).schema, fold=fold)
+    for batch_id in range(33):
+        table.write_batch(spark.range(1000 * batch_id, 1000 * batch_id + 1000).coalesce(1), batch_id)
+        # A retried batch is not stored again.
+        table.write_batch(spark.range(1), batch_id)
+        before = table.count_files()
+        table.compact()
+        assert table.count_files() <= before
+    assert not table.compact()
+    assert table.read().distinct().count() == table.read().count() == 33_000
+    assert table.count_files() <= 8 and sum(written) <= 6 * 32_000
+    gone = table.unused()
+    assert gone and table.read().count() == 33_000
+    for folder in gone:
+        shutil.rmtree(folder)
+    assert table.read().count() == 33_000
+
+
+def test_upkeep_while_the_stream_writes(spark, small_dir, day_files, tmp_path):
+    paths = speed_layer.SpeedLayerPaths(str(tmp_path / "out"))
+    events = f"{paths.root}/event_counts"
+    kept = upkeep.tables(spark, paths, events)
+    speed_layer.prepare_status_table(spark, paths, None)
+    # The later days come first, so that clicks arrive late, after an upkeep.
+    half = len(day_files) // 2
+    for start, part in ((0, day_files[half:]), (half + 1, day_files[:half])):
+        land(part, str(tmp_path / "in"), start=start)
+        stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), max_files_per_trigger=2)
+        queries = [
+            speed_layer.start_status_branch(stream, paths, available_now=True),
+            speed_layer.start_archive_branch(stream, paths, available_now=True),
+            counts.start_event_counts(stream, events, f"{paths.checkpoints}/events", available_now=True),
+        ]
+        while any(query.isActive for query in queries):
+            upkeep.compact(kept)
+        speed_layer.await_all(queries)
+    report = {r.table_name: r for r in upkeep.report(spark, paths, events).collect()}
+    clicks, rejected = ingest.decode_clicks(spark, small_dir), ingest.rejected_payloads(spark, small_dir)
+    users = clicks.where("user_id <> ''").select("user_id").distinct()
+    assert all(r.files_after <= r.files_before for r in report.values())
+    assert [report[name].entries for name in ("archive", "quarantine", "status", "event_counts")] == [
+        clicks.count(), rejected.count(), users.count(), clicks.select("event").distinct().count()]
+    assert rows(speed_layer.read_stream_archive(spark, paths).drop("dt")) == rows(clicks)
+    assert rows(speed_layer.read_quarantine(spark, paths)) == rows(rejected)
+    assert rows(StatusTable(spark, paths.status).read()) == rows(
+        ops.stored_rows_from_clicks(msg.clicks(spark, small_dir, distinct=False)))
+    assert rows(counts.read_event_counts(spark, events)) == rows(clicks.groupBy("event").count())
+
+
+def records(spark, *spans):
+    """Made-up records of one partition, with the given offsets."""
+    offsets = [offset for first, until in spans for offset in range(first, until)]
+    return spark.createDataFrame([(None, b'{"user_id": "u", "date": 1}', "t", 0, o, None, 0) for o in offsets], speed_layer.ENVELOPE)
+
+
+def test_late_redelivery(spark, tmp_path):
+    paths = speed_layer.SpeedLayerPaths(str(tmp_path))
+    speed_layer.prepare_status_table(spark, paths, None)
+    status_branch = speed_layer.status_batch_writer(spark, paths, EVENT_TIME, "r1")
+    archive_branch = speed_layer.archive_batch_writer(paths, "r1")
+    for batch_id, spans in enumerate([[(0, 50)], [(50, 100)], [(0, 20), (100, 110)], [(90, 110)]]):
+        for write in (status_branch, archive_branch):
+            write(records(spark, *spans), batch_id)
+    ledger = speed_layer.read_ledger(spark, paths).select("batch_id", "from_offset", "until_offset")
+    assert rows(ledger) == [(0, 0, 50), (1, 50, 100), (2, 100, 110)]
+    stored = speed_layer.archive_table(spark, paths).read()
+    assert sorted(r.src_offset for r in stored.collect()) == list(range(110))
+    # A later run that starts from the beginning archives only what is new.
+    speed_layer.archive_batch_writer(paths, "r2")(records(spark, (0, 120)), 0)
+    assert sorted(r.src_offset for r in stored.sparkSession.read.parquet(str(tmp_path / "archive" / "batches")).collect()) == list(range(120))
+    assert [tuple(r) for r in speed_layer.read_archive_ends(spark, paths).collect()] == [("t", 0, 120)]
 
 
 def test_copies_in_different_batches_count_once(spark, small_dir, tmp_path):
@@ -234,6 +323,10 @@ def test_running_counts(spark, small_dir, day_files, tmp_path):
     stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), max_files_per_trigger=2)
     counts.start_daily_active_users(stream, str(tmp_path / "dau"), str(tmp_path / "cp2"), available_now=True) \
         .awaitTermination()
+    # A second run over the same days adds no user twice.
+    stream = speed_layer.envelope_file_stream(spark, str(tmp_path / "in"), max_files_per_trigger=20)
+    counts.start_daily_active_users(stream, str(tmp_path / "dau"), str(tmp_path / "cp3"), available_now=True) \
+        .awaitTermination()
     dau = reports.daily_active_users(clicks).select("dt", "users")
     assert rows(counts.read_daily_active_users(spark, str(tmp_path / "dau"))) == rows(dau)
 

@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources import files
+
 MARKER = "_COMMITTED"
 
 
@@ -25,12 +27,8 @@ class Versions:
 
     def complete(self) -> list[str]:
         """Folders of all complete versions, oldest first."""
-        fs, root = self._file(self.path)
-        if not fs.exists(root):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(root)]
-        folders = [f"{self.path}/{name}" for name in sorted(names) if name.startswith("v-")]
-        return [folder for folder in folders if fs.exists(self._file(f"{folder}/{MARKER}")[1])]
+        folders = [f"{self.path}/{name}" for name in files.names(self.spark, self.path) if name.startswith("v-")]
+        return [folder for folder in folders if files.exists(self.spark, f"{folder}/{MARKER}")]
 
     @property
     def current(self) -> str:
@@ -45,14 +43,9 @@ class Versions:
         number = int(folders[-1].rsplit("/", 1)[-1].split("-")[1]) + 1 if folders else 1
         folder = f"{self.path}/v-{number:06d}-{uuid.uuid4().hex[:12]}"
         write(folder)
-        fs, marker = self._file(f"{folder}/{MARKER}")
-        fs.create(marker, False).close()
+        files.write_text(self.spark, f"{folder}/{MARKER}", "")
         return folder
 
-    def _file(self, path: str):
-        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
-
 
 def replace_view(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the new content of the view at ``path`` and return

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefn import millis_to_utc_day
 from tidemark.sources import messages as msg
-from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
+from tidemark.streaming.batch_table import BatchTable
+from tidemark.streaming.speed_layer import run_id
 
 EVENT_OFFSETS = T.StructType([
     T.StructField("event", T.StringType()),
@@ -18,6 +21,16 @@ EVENT_OFFSETS = T.StructType([
     T.StructField("bucket", T.LongType()),
     T.StructField("offsets", T.BinaryType()),
 ])
+ACTIVE_USERS = T.StructType([T.StructField("dt", T.DateType()), T.StructField("user_id", T.StringType())])
+
+
+def _united(seen: DataFrame) -> DataFrame:
+    """One bitmap for each event and stretch of offsets."""
+    return seen.groupBy("event", "src_topic", "src_partition", "bucket").agg(F.bitmap_or_agg("offsets").alias("offsets"))
+
+
+def event_count_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, EVENT_OFFSETS, fold=_united)
 
 
 def start_event_counts(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
@@ -30,101 +43,58 @@ def start_event_counts(stream: DataFrame, path: str, checkpoint: str, available_
     record counts once however often and in however many batches it arrives.
     """
 
-    run = run_id(stream.sparkSession, checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        seen = (
-            msg.decode_messages(batch, keep=()).where("accepted")
+    def seen(decoded: DataFrame) -> DataFrame:
+        return (
+            decoded.where("accepted")
             .groupBy("event", "src_topic", "src_partition", F.bitmap_bucket_number("src_offset").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("src_offset")).alias("offsets"))
         )
-        _overwrite_batch(seen, path, batch_id, run=run)
 
-    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-    return w.start()
+    return _start(stream, event_count_table(stream.sparkSession, path), seen, checkpoint, available_now, trigger)
 
 
 def read_event_counts(spark: SparkSession, path: str) -> DataFrame:
     """Running clicks per event: the distinct offsets of all batches."""
-    seen = _read_or_empty(spark, path, EVENT_OFFSETS)
-    united = seen.groupBy("event", "src_topic", "src_partition", "bucket").agg(
-        F.bitmap_count(F.bitmap_or_agg("offsets")).alias("clicks"))
-    return united.groupBy("event").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    united = _united(event_count_table(spark, path).read())
+    return united.groupBy("event").agg(F.sum(F.bitmap_count("offsets")).cast("bigint").alias("clicks"))
 
 
-def daily_active_users_stream(stream: DataFrame) -> DataFrame:
-    """Streaming distinct non-empty users per UTC day of the click date.
+def active_user_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, ACTIVE_USERS)
 
-    Each (dt, user) pair is kept once in the state store; no watermark is
-    set, so late clicks count on their own day however late they arrive.
-    The state holds one entry per active user and day, the size of the
-    answer's support; use the RocksDB state store provider at scale.
+
+def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                             trigger: str = "5 seconds") -> StreamingQuery:
+    """Keep track of who was active on which UTC day of the click date.
+
+    Each batch stores its distinct (day, user) pairs, so late clicks count
+    on their own day however late they arrive, and runs that share a day
+    share its users. Upkeep merges the pairs of several batches. Anonymous
+    and empty ids become one null marker per day, so a day without a named
+    user still has a row.
     """
-    decoded = msg.decode_messages(stream, keep=("timestamp",))
-    # Anonymous and empty ids become one null marker per day, so a day with
-    # clicks but no named user still has a row (with 0 users).
-    named = F.when(F.col("user_id") != "", F.col("user_id"))
-    pairs = (
-        decoded.where(F.col("accepted"))
-        .select(millis_to_utc_day(F.col("date")).alias("dt"), named.alias("user_id"))
-        .dropDuplicates(["dt", "user_id"])
-    )
-    return pairs.groupBy("dt").agg(F.count("user_id").alias("users"))
 
+    def pairs(decoded: DataFrame) -> DataFrame:
+        named = F.when(F.col("user_id") != "", F.col("user_id"))
+        return decoded.where("accepted").select(millis_to_utc_day(F.col("date")).alias("dt"), named.alias("user_id")).distinct()
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+    return _start(stream, active_user_table(stream.sparkSession, path), pairs, checkpoint, available_now, trigger)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB (on local disk, checkpointed)
-    rather than in executor memory, unless another provider was chosen.
-    Applies to queries started afterwards; a query keeps the provider its
-    checkpoint was created with."""
-    if spark.conf.get(PROVIDER, IN_MEMORY) == IN_MEMORY:
-        spark.conf.set(PROVIDER, ROCKSDB)
+def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct named users per day, as far as the streams have come."""
+    return active_user_table(spark, path).read().groupBy("dt").agg(F.countDistinct("user_id").alias("users"))
 
 
-def start_daily_active_users(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                             trigger: str = "5 seconds", state_partitions: int | None = None) -> StreamingQuery:
-    """Keep daily active user counts current: each micro-batch writes the
-    days it changed, tagged with the batch id; readers keep each day's
-    latest row (``read_daily_active_users``). The (day, user) state lives in
-    RocksDB.
-
-    The state is split into ``state_partitions`` parts (by default the
-    session's shuffle partitions), fixed by the checkpoint when the query
-    first starts: choose it for the largest cluster the job shall use. The
-    session's shuffle setting is restored afterwards.
-    """
-    spark = stream.sparkSession
-    use_rocksdb_state(spark)
-    run = run_id(spark, checkpoint)
+def _start(stream: DataFrame, table: BatchTable, rows: Callable[[DataFrame], DataFrame], checkpoint: str,
+           available_now: bool, trigger: str) -> StreamingQuery:
+    """Store ``rows`` of each decoded micro-batch in the table."""
+    run = run_id(stream.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, path, batch_id, run=run)
+        if not batch.isEmpty():
+            table.write_batch(rows(msg.decode_messages(batch, keep=())), batch_id, run)
 
-    w = (daily_active_users_stream(stream).writeStream.outputMode("update")
-         .foreachBatch(write).option("checkpointLocation", checkpoint))
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or before))
-    try:
-        return w.start()
-    finally:
-        spark.conf.set(key, before)
-
-
-def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType([T.StructField("dt", T.DateType()), T.StructField("users", T.LongType()),
-                           T.StructField("run", T.StringType()), T.StructField("batch_id", T.LongType())])
-    rows = _read_or_empty(spark, path, schema)
-    # The latest count of a day within each run. Runs keep no common state, so a day that two runs share has at
-    # least as many users as the larger count.
-    of_run = rows.groupBy("dt", "run").agg(F.max_by("users", "batch_id").alias("users"))
-    return of_run.groupBy("dt").agg(F.max("users").alias("users"))
+    return w.start()

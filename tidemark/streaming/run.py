@@ -34,8 +34,9 @@ def status_positions(spark: SparkSession, paths: speed_layer.SpeedLayerPaths) ->
 
 
 def archive_positions(spark: SparkSession, paths: speed_layer.SpeedLayerPaths, archive_path: str | None) -> DataFrame:
-    """End offsets of the stream's archive and of an earlier one."""
-    known = offsets.archive_end_offsets(archive.read_archive(spark, paths.archive))
+    """Where the archive branch stopped, and the end offsets of an earlier
+    archive."""
+    known = speed_layer.read_archive_ends(spark, paths)
     if archive_path:
         known = offsets.merge_positions(known, offsets.archive_end_offsets(archive.read_archive(spark, archive_path)))
     return known

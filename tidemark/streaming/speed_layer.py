@@ -2,31 +2,34 @@
 the user-status table, a quarantine for undecodable records and the
 consumed-range ledger.
 
-Every sink is written from ``foreachBatch`` into a (``run``, ``batch_id``)
-partition with dynamic partition overwrite (see ``run_id``). A batch that
-is replayed after a failure (Structured Streaming replays the last
-uncommitted batch with the same id and the same offsets) rewrites exactly
-its own partitions, so no record is lost or applied twice. Copies of one
-position are dropped inside a batch, and between batches when the archive
-and the quarantine are read.
+Every branch writes from ``foreachBatch`` into tables that take each batch
+once (see ``tidemark.streaming.batch_table``): a batch replayed after a
+failure (Structured Streaming replays the last uncommitted batch with the
+same id and the same offsets) adds nothing that is stored already. The
+archive holds each position once, however often a record is delivered.
+``tidemark.streaming.upkeep`` merges the small files of all tables while the stream goes on.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import session
 from tidemark.functions.timefn import millis_to_instant, millis_to_utc_day
 from tidemark.operators.history import BATCH_ORIGIN, BATCH_SECONDS, arrival_interval
 from tidemark.operators.status import EVENT_ORDER, named_users, newest_by
-from tidemark.schemas import ARCHIVE, ARCHIVE_COLUMNS, CLICK_COLUMNS, ENVELOPE, LEDGER, POSITION_COLUMNS, QUARANTINE
+from tidemark.schemas import ARCHIVE, CLICK_COLUMNS, ENVELOPE, LEDGER, POSITION_COLUMNS, QUARANTINE
+from tidemark.sources import files
 from tidemark.sources import messages as msg
+from tidemark.streaming.batch_table import BatchTable
 from tidemark.streaming.status_table import EVENT_TIME, MODE_ORDER, StatusTable
 
 DEFAULT_TRIGGER = "5 seconds"
@@ -75,6 +78,7 @@ class SpeedLayerPaths:
     status: str = field(init=False)
     quarantine: str = field(init=False)
     ledger: str = field(init=False)
+    archive_ends: str = field(init=False)
     checkpoints: str = field(init=False)
 
     def __post_init__(self):
@@ -83,6 +87,7 @@ class SpeedLayerPaths:
         self.status = f"{r}/status"
         self.quarantine = f"{r}/quarantine"
         self.ledger = f"{r}/ledger"
+        self.archive_ends = f"{r}/archive_ends"
         self.checkpoints = f"{r}/_checkpoints"
 
 
@@ -94,21 +99,12 @@ def run_id(spark: SparkSession, checkpoint: str) -> str:
     keeps its run id (a replayed batch replaces its own output), and a new
     checkpoint starts a new run that cannot overwrite an earlier one. The
     id is created once and kept in a small file inside the checkpoint
-    folder.
+    folder; ids of later runs are greater.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/_run_id")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        out = fs.create(path, False)
-        out.writeUTF(uuid.uuid4().hex)
-        out.close()
-    stream = fs.open(path)
-    try:
-        return stream.readUTF()
-    finally:
-        stream.close()
+    path = f"{checkpoint.rstrip('/')}/_run_id"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, f"{time.time_ns() // 1_000_000:014d}-{uuid.uuid4().hex[:12]}")
+    return files.read_text(spark, path)
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (),
@@ -141,10 +137,11 @@ def batch_winners(decoded: DataFrame, mode: str, origin: str = BATCH_ORIGIN,
     )
 
 
-def ledger_rows(batch: DataFrame) -> DataFrame:
-    """Offset range of one batch per (topic, partition)."""
-    return batch.groupBy("topic", "partition").agg(
-        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+def offset_ranges(batch: DataFrame) -> list[tuple[str, int, int, int]]:
+    """Topic, partition, least offset and greatest offset plus one of a
+    batch: one row per partition, none for an empty batch."""
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset") + 1)
+    return [tuple(row) for row in ranges.collect()]
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:
@@ -153,39 +150,94 @@ def archive_rows(decoded: DataFrame) -> DataFrame:
         *CLICK_COLUMNS, *POSITION_COLUMNS, millis_to_utc_day(F.col("date")).alias("dt"))
 
 
+def archive_table(spark: SparkSession, paths: SpeedLayerPaths) -> BatchTable:
+    """The archive: every accepted position once, in a folder per day."""
+    return BatchTable(spark, paths.archive, ARCHIVE, fold=lambda rows: rows, partition_by=("dt",))
+
+
+def _ends(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", "partition").agg(F.max("until_offset").alias("until_offset"))
+
+
+def archive_ends(spark: SparkSession, paths: SpeedLayerPaths) -> BatchTable:
+    """Up to which offset the archive branch has read each partition, kept
+    as batches are written: no click is read to find out."""
+    schema = T.StructType([field for field in LEDGER.fields if field.name in ("topic", "partition", "until_offset")])
+    return BatchTable(spark, paths.archive_ends, schema, fold=_ends)
+
+
+def quarantine_table(spark: SparkSession, paths: SpeedLayerPaths) -> BatchTable:
+    return BatchTable(spark, paths.quarantine, QUARANTINE)
+
+
+def ledger_table(spark: SparkSession, paths: SpeedLayerPaths) -> BatchTable:
+    return BatchTable(spark, paths.ledger, T.StructType([*LEDGER.fields, T.StructField("run", T.StringType())]))
+
+
 def status_batch_writer(spark: SparkSession, paths: SpeedLayerPaths, mode: str, run: str = "0"):
     """``foreachBatch`` function of the status branch: quarantine, status
-    delta, then the ledger, each replacing only this batch's partition."""
-    table = StatusTable(spark, paths.status, mode)
+    delta, then the ledger."""
+    table, quarantine, ledger = StatusTable(spark, paths.status, mode), quarantine_table(spark, paths), ledger_table(spark, paths)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        ranges = offset_ranges(batch)
+        if not ranges:
             return
         decoded = decode_batch(batch).persist()
         try:
             # Rejected rows are few and scattered over the decode's shuffle
             # partitions: rebalance them into a few full files.
             rejected = decoded.where(~F.col("accepted")).select(*POSITION_COLUMNS, "value").hint("rebalance")
-            _overwrite_batch(rejected, paths.quarantine, batch_id, run=run)
-            table.write_batch(batch_winners(decoded, mode), batch_id, run=run)
+            quarantine.write_batch(rejected, batch_id, run)
+            table.write_batch(batch_winners(decoded, mode), batch_id, run)
             # The ledger is written last: a batch is recorded only once its
             # outputs are in place.
-            _overwrite_batch(ledger_rows(batch), paths.ledger, batch_id, run=run)
+            rows = [(topic, partition, batch_id, first, until, run) for topic, partition, first, until in ranges]
+            ledger.write_batch(spark.createDataFrame(rows, ledger.schema).coalesce(1), batch_id, run)
         finally:
             decoded.unpersist()
 
     return write
 
 
+def not_archived(batch: DataFrame, ranges: list[tuple[str, int, int, int]], archive: BatchTable, ends: BatchTable) -> DataFrame:
+    """A batch without the records that an earlier batch archived.
+
+    Offsets grow as a partition is read, so only records before the end
+    reached so far can be copies. Just where there are any, the archive's
+    positions are compared.
+    """
+    reached = {(row["topic"], row["partition"]): row["until_offset"] for row in _ends(ends.read()).collect()}
+    late = [r for r in ranges if r[2] < reached.get(r[:2], r[2])]
+    if not late:
+        return batch
+    places = batch.sparkSession.createDataFrame(late, "src_topic string, src_partition int, first long, until long")
+    known = (
+        archive.read().where(F.col("src_offset").between(min(r[2] for r in late), max(r[3] for r in late)))
+        .select(*POSITION_COLUMNS)
+        # One row per partition of the topics.
+        .join(F.broadcast(places), ["src_topic", "src_partition"])
+        .where((F.col("src_offset") >= F.col("first")) & (F.col("src_offset") < F.col("until")))
+        .select(*[F.col(src).alias(own) for src, own in zip(POSITION_COLUMNS, msg.POSITION)])
+    )
+    return batch.join(known, msg.POSITION, "left_anti")
+
+
 def archive_batch_writer(paths: SpeedLayerPaths, run: str = "0"):
     """``foreachBatch`` function of the archive branch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        spark = batch.sparkSession
+        ranges = offset_ranges(batch)
+        if not ranges:
             return
-        rows = archive_rows(decode_batch(batch))
-        # Rebalance by day so each day gets few, full files.
-        _overwrite_batch(rows.hint("rebalance", "dt"), paths.archive, batch_id, ("dt",), run=run)
+        archive, ends = archive_table(spark, paths), archive_ends(spark, paths)
+        if not archive.has_batch(batch_id, run):
+            rows = archive_rows(decode_batch(not_archived(batch, ranges, archive, ends)))
+            # Rebalance by day so each day gets few, full files.
+            archive.write_batch(rows.hint("rebalance", "dt"), batch_id, run)
+        rows = [(topic, partition, until) for topic, partition, _, until in ranges]
+        ends.write_batch(spark.createDataFrame(rows, ends.schema).coalesce(1), batch_id, run)
 
     return write
 
@@ -271,20 +323,24 @@ def read_ledger(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
     end; one that received nothing else has no row. The window sees one row
     per batch.
     """
-    earlier = (Window.partitionBy("topic", "partition").orderBy("from_offset", "until_offset", "batch_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy("topic", "partition").orderBy("run", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
     first_new = F.greatest("from_offset", F.max("until_offset").over(earlier))
-    ranges = _read_or_empty(spark, paths.ledger, LEDGER).withColumn("__first", first_new)
+    ranges = ledger_table(spark, paths).read().withColumn("__first", first_new)
     return ranges.where(F.col("__first") < F.col("until_offset")).select(
         "topic", "partition", "batch_id", F.col("__first").alias("from_offset"), "until_offset")
 
 
 def read_quarantine(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    return _read_or_empty(spark, paths.quarantine, QUARANTINE).select(*QUARANTINE.fieldNames()).distinct()
+    return quarantine_table(spark, paths).read().distinct()
 
 
 def read_stream_archive(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
-    return _read_or_empty(spark, paths.archive, ARCHIVE).select(*ARCHIVE_COLUMNS).distinct()
+    return archive_table(spark, paths).read()
+
+
+def read_archive_ends(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
+    """Where the archive branch goes on reading each partition."""
+    return _ends(archive_ends(spark, paths).read())
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,30 +1,19 @@
 """The serving table for user status, kept as Parquet without a table format.
 
-The table folder holds
-
-* numbered versions (see ``tidemark.sources.versions``), each with
-  ``base/``, a snapshot of one row per user with the columns that order it,
-  and ``folded/``, up to which batch of each stream run the snapshot counts;
-* ``delta/run=R/batch_id=N/``: the winners of micro-batch ``N`` of stream
-  run ``R``, one row per user, with the same columns.
-
-A micro-batch writes only its own winners, replacing its own partition
-(dynamic partition overwrite), so a retried batch changes nothing. Reading
-resolves one row per user from the snapshot and the batches after it:
-clicks beat the rows the table was created with and compete by the mode's
-order, whether they stand in the snapshot or not. ``compact`` and
-``truncate`` write a new version while streams go on writing.
+A micro-batch writes only its own winners, one row per user with the columns
+that order it (see ``tidemark.streaming.batch_table``). Reading resolves one
+row per user: clicks beat the rows the table was created with and compete by
+the mode's order, whether upkeep has merged them or not.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import STORED_STATUS, STORED_STATUS_COLUMNS
-from tidemark.sources.versions import Versions
+from tidemark.streaming.batch_table import BatchTable
 
 ARRIVAL = "arrival"
 EVENT_TIME = "event_time"
@@ -36,31 +25,26 @@ MODE_ORDER = {
     EVENT_TIME: ["date", "src_partition", "src_offset", "src_topic"],
 }
 
-DELTA = T.StructType(STORED_STATUS.fields + [
+WINNER = T.StructType(STORED_STATUS.fields + [
     T.StructField("arrival_interval", T.LongType()),
     T.StructField("date", T.LongType()),
     T.StructField("src_partition", T.IntegerType()),
     T.StructField("src_offset", T.LongType()),
     T.StructField("src_topic", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
 ])
+ORDER_COLUMNS = [name for name in WINNER.fieldNames() if name not in STORED_STATUS_COLUMNS]
+# Layer 0 holds the rows the table was created with, layer 1 clicks.
+LAYERED = T.StructType([*WINNER.fields, T.StructField("layer", T.IntegerType())])
 
 
-ORDER_COLUMNS = [f.name for f in DELTA.fields if f.name not in (*STORED_STATUS_COLUMNS, "batch_id")]
-BASE = T.StructType([f for f in DELTA.fields if f.name != "batch_id"] + [T.StructField("layer", T.IntegerType())])
-FOLDED = "run string, upto long"
-
-
-class StatusTable:
-    """User status stored as a base snapshot plus per-batch deltas."""
+class StatusTable(BatchTable):
+    """User status, one row per user."""
 
     def __init__(self, spark: SparkSession, path: str, mode: str = EVENT_TIME):
         if mode not in MODE_ORDER:
             raise ValueError(f"unknown status mode {mode!r}")
-        self.spark = spark
-        self.path = path.rstrip("/")
         self.mode = mode
-        self.versions = Versions(spark, path)
+        super().__init__(spark, path, LAYERED, self._newest)
 
     @property
     def current(self) -> str:
@@ -69,76 +53,32 @@ class StatusTable:
     def exists(self) -> bool:
         return bool(self.versions.complete())
 
-    def _publish(self, rows: DataFrame, folded: list[tuple[str, int]]) -> None:
-        def write(folder: str) -> None:
-            rows.select(*BASE.fieldNames()).write.parquet(f"{folder}/base")
-            self.spark.createDataFrame(folded, FOLDED).coalesce(1).write.parquet(f"{folder}/folded")
-
-        self.versions.publish(write)
-
     def create(self, initial: DataFrame | None = None) -> None:
         """Create the table if absent, loading ``initial`` rows into it.
         An existing table keeps its rows."""
         if self.exists():
             return
-        rows = initial if initial is not None else self.spark.createDataFrame([], STORED_STATUS)
-        unordered = [F.lit(None).cast(DELTA[c].dataType).alias(c) for c in ORDER_COLUMNS]
-        self._publish(rows.select(*STORED_STATUS_COLUMNS, *unordered, F.lit(0).alias("layer")), [])
+        unordered = [F.lit(None).alias(c) for c in ORDER_COLUMNS]
+        rows = None if initial is None else initial.select(*STORED_STATUS_COLUMNS, *unordered, F.lit(0).alias("layer"))
+        self._publish(rows, [], {})
 
     def truncate(self) -> None:
         """Remove every row, keeping the schema: a new, empty version that
         counts all batches written so far."""
-        self._publish(self.spark.createDataFrame([], BASE), self._written(0))
+        self._publish(None, [], self._last(self._after({})))
 
     def write_batch(self, winners: DataFrame, batch_id: int, run: str = "0") -> None:
-        """Store one micro-batch's winners, replacing that batch's partition
-        of that run."""
-        rows = winners.select(*[F.col(f.name).cast(f.dataType) for f in DELTA.fields if f.name != "batch_id"])
-        (rows.withColumn("run", F.lit(run)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run", "batch_id").parquet(f"{self.path}/delta"))
+        """Store one micro-batch's winners, unless they are stored already."""
+        super().write_batch(winners.select(*WINNER.fieldNames(), F.lit(1).alias("layer")), batch_id, run)
 
     def read(self) -> DataFrame:
-        """One row per user, resolved from the snapshot and the deltas."""
-        return self._resolved().select(*STORED_STATUS_COLUMNS)
-
-    def compact(self) -> None:
-        """Fold the deltas into a new version's snapshot.
-
-        The last batch of each run may still be written again, so it stays a
-        delta; counting a batch twice changes nothing.
-        """
-        folded = self._written(1)
-        self._publish(self._resolved(), folded)
-
-    def _written(self, keep: int) -> list[tuple[str, int]]:
-        """The last batch of each stream run, less ``keep``: one row per run."""
-        last = self._deltas().groupBy("run").agg(F.max("batch_id").alias("last")).collect()
-        return [(r["run"], r["last"] - keep) for r in last]
-
-    def _deltas(self) -> DataFrame:
-        schema = T.StructType([*DELTA.fields, T.StructField("run", T.StringType())])
-        return self._read(f"{self.path}/delta", schema)
-
-    def _resolved(self) -> DataFrame:
-        version = self.current
-        base = self._read(f"{version}/base", BASE)
-        deltas = self._deltas().withColumn("layer", F.lit(1))
-        for row in self.spark.read.schema(FOLDED).parquet(f"{version}/folded").collect():
-            # Partition columns: folded batches are not even listed for reading.
-            deltas = deltas.where(~((F.col("run") == row["run"]) & (F.col("batch_id") <= row["upto"])))
-        rows = base.unionByName(deltas.select(*BASE.fieldNames()))
+        """One row per user, resolved from all layers."""
+        return self._newest(super().read()).select(*STORED_STATUS_COLUMNS)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         order = F.struct("layer", *MODE_ORDER[self.mode])
-        values = [c for c in BASE.fieldNames() if c != "userid"]
+        values = [c for c in LAYERED.fieldNames() if c != "userid"]
         return (
             rows.groupBy("userid").agg(F.max_by(F.struct(*values), order).alias("w"))
             .select("userid", *[F.col(f"w.{c}").alias(c) for c in values])
         )
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], schema)
-            raise
