@@ -1,14 +1,20 @@
 """Reports over archive and stream together, against plain Python."""
 
 import datetime as dt
+import glob
+import os
 import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import plain_clicks, prow, rows, utc_day
+from tidemark.batch_layer import BatchLayer
 from tidemark.plans import journeys, serving
+from tidemark.schemas import CLICK
+from tidemark.sources.versions import read_view
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +116,53 @@ def test_batch_layer_and_own_sql(spark, odd_dir, clicks):
     assert answer.keys() == days.keys()
     for day, (last_seen, carts, value) in seen.items():
         assert answer[day][1:] == (got[day].users, last_seen, carts, pytest.approx(value))
+
+
+def metrics_of(found):
+    """Clicks, users, sessions, purchases and revenue of some clicks."""
+    bought = [c["cart_amount"] for c in found if is_purchase(c)]
+    users, sessions = ({c[k] for c in found} - gone for k, gone in (("user_id", {None, ""}), ("session_id", {None})))
+    return len(found), len(users), len(sessions), len(bought), pytest.approx(sum(bought))
+
+
+def test_incremental_batch_layer(spark, odd_dir, clicks):
+    cut = dt.datetime(2026, 5, 11)
+    runs = defaultdict(lambda: defaultdict(list))
+    for c in clicks:
+        taken = c.get("timestamp")
+        taken = taken.replace(tzinfo=None) if isinstance(taken, dt.datetime) else None
+        runs[1 if taken is None else 2 if taken < cut else 3][utc_day(c["date"])].append(c)
+    got = {(r.run, r.dt): r for r in serving.incremental_batch_layer(spark, odd_dir).collect()}
+    assert got.keys() == {(run, day) for run, days in runs.items() for day in days}
+    for (run, day), row in got.items():
+        so_far = [c for r in range(1, run + 1) for c in runs[r].get(day, ())]
+        assert row[2:] == (len(runs[run][day]), *metrics_of(so_far))
+
+
+def day_clicks(spark, day, offsets, user):
+    """Made-up clicks of one day of 1970."""
+    rows_ = [(user, f"s{o}", "purchase", 2.0, day * 86_400_000 + o, "t", 0, o) for o in offsets]
+    table = spark.createDataFrame(rows_, "user_id string, session_id string, event string, cart_amount double, date long, "
+                                         "src_topic string, src_partition int, src_offset long")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in CLICK.fields if f.name not in table.columns]
+    return table.select("*", *missing).select(*CLICK.fieldNames())
+
+
+def test_runs_read_only_days_they_touch(spark, tmp_path):
+    layer = BatchLayer(spark, str(tmp_path / "layer"), str(tmp_path / "status"), str(tmp_path / "metrics"))
+    layer.add(day_clicks(spark, 0, range(5), "a").union(day_clicks(spark, 1, range(5, 8), "b")), 1)
+    damaged = glob.glob(f"{tmp_path}/layer/*/batches/*/*/*/dt=1970-01-01/*.parquet")
+    assert len(damaged) == 2
+    for name in damaged:
+        # Reading this day now fails.
+        os.remove(os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc"))
+        with open(name, "wb") as file:
+            file.write(b"damaged")
+    # Two clicks of the run are archived already, and one comes twice.
+    new = day_clicks(spark, 1, [6, 7, 8, 9, 9], "c")
+    for _ in range(2):
+        layer.add(new, 2)
+        assert rows(read_view(spark, layer.views["metrics"])) == prow(
+            [(dt.date(1970, 1, 1), 5, 1, 5, 5, 10.0), (dt.date(1970, 1, 2), 5, 2, 5, 5, 10.0)])
+        assert {r.user_id: r.last_session_id for r in read_view(spark, layer.views["status"]).collect()} == {"a": "s4", "b": "s7", "c": "s9"}
+    assert rows(layer.changes.read().select("run", "new_clicks", "clicks")) == [(1, 3, 3), (1, 5, 5), (2, 2, 5)]

@@ -16,7 +16,7 @@ from tidemark.operators import status as ops
 from tidemark.plans import ingest, status
 from tidemark.sources import messages as msg
 from tidemark.streaming import carts, counts, speed_layer, upkeep
-from tidemark.streaming.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable
 from tidemark.streaming.status_table import ARRIVAL, EVENT_TIME, StatusTable
 
 
@@ -137,7 +137,7 @@ def test_half_written_parts_block_nothing(spark, tmp_path):
     for batch_id in range(3):
         table.write_batch(spark.range(batch_id, batch_id + 1), batch_id)
     # A batch whose writer died before the end has no marker.
-    spark.range(99).write.parquet(str(tmp_path / "t" / "batches" / "run=0" / "block=000000000" / "batch=000000000003-dead"))
+    spark.range(99).write.parquet(str(tmp_path / "t" / "batches" / "table_run=0" / "table_block=000000000" / "table_batch=000000000003-dead"))
     with pytest.raises(RuntimeError):
         failing.compact()
     assert rows(table.read()) == [(0,), (1,), (2,)]

@@ -3,9 +3,10 @@ while the stream goes on writing.
 
 A table's folder holds
 
-* ``batches/run=R/block=B/batch=N-<id>/``: the rows of micro-batch ``N`` of
-  stream run ``R`` (blocks of a thousand batches keep listings short);
-* ``merged/part=<id>/``: rows of older batches in fewer, larger files;
+* ``batches/table_run=R/table_block=B/table_batch=N-<id>/``: the rows of
+  micro-batch ``N`` of stream run ``R`` (blocks of a thousand batches keep
+  listings short; the names must not be those of columns);
+* ``merged/table_part=<id>/``: rows of older batches in fewer, larger files;
 * numbered versions (see ``tidemark.sources.versions``), each naming the
   merged parts that count and, for each run, the last batch they cover.
 
@@ -42,9 +43,9 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 class BatchTable:
-    """``schema``: the columns of the rows. ``fold`` reduces rows of several
-    batches without changing what the table says: it may run on any subset
-    and again on its own results, and repeated rows must change nothing."""
+    """``schema``: the columns of the rows. ``fold`` reduces the rows of
+    several batches without changing what the table says. It runs on some
+    batches first, then on its own results together with others."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  fold: Callable[[DataFrame], DataFrame] = distinct_rows, partition_by: tuple[str, ...] = ()):
@@ -63,7 +64,7 @@ class BatchTable:
         """Store one micro-batch of a run, unless it is stored already."""
         if self.has_batch(batch_id, run):
             return
-        folder = f"{self.path}/batches/run={run}/block={batch_id // BLOCK:09d}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/batches/table_run={run}/table_block={batch_id // BLOCK:09d}/table_batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
         self._write(rows, folder)
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
 
@@ -72,6 +73,10 @@ class BatchTable:
         parts, folded = self._state()
         return self._load(parts, [folder for *_, folder in self._after(folded)])
 
+    def batch(self, batch_id: int, run: str = "0") -> DataFrame:
+        """The rows of one batch."""
+        return self._load([], [self._of_block(run, batch_id // BLOCK, lambda n: n == batch_id)[batch_id]])
+
     def compact(self) -> bool:
         """Merge the batches written since the last upkeep; returns whether
         there were any.
@@ -110,7 +115,7 @@ class BatchTable:
         """Make ``parts`` and ``rows``, stored as one more part, the current
         version."""
         if rows is not None:
-            part = f"{self.path}/merged/part={uuid.uuid4().hex[:12]}"
+            part = f"{self.path}/merged/table_part={uuid.uuid4().hex[:12]}"
             # Few, full files for each partition folder; large ones are split.
             self._write(rows.hint("rebalance", *self.partition_by), part)
             parts = [*parts, part]
@@ -131,9 +136,9 @@ class BatchTable:
         """Run, number and folder of the complete batches after ``folded``."""
         found = []
         for name in files.names(self.spark, f"{self.path}/batches"):
-            run = name.removeprefix("run=")
+            run = name.removeprefix("table_run=")
             first = folded.get(run, -1) + 1
-            blocks = [int(block.removeprefix("block=")) for block in files.names(self.spark, f"{self.path}/batches/{name}")]
+            blocks = [int(block.removeprefix("table_block=")) for block in files.names(self.spark, f"{self.path}/batches/{name}")]
             for block in blocks:
                 if block >= first // BLOCK:
                     found += [(run, n, folder) for n, folder in self._of_block(run, block, lambda n: n >= first).items()]
@@ -142,10 +147,10 @@ class BatchTable:
     def _of_block(self, run: str, block: int, wanted: Callable[[int], bool]) -> dict[int, str]:
         """The folder of each complete batch among the wanted ones of a
         block. A batch tried twice counts once."""
-        root = f"{self.path}/batches/run={run}/block={block:09d}"
+        root = f"{self.path}/batches/table_run={run}/table_block={block:09d}"
         complete: dict[int, str] = {}
         for name in files.names(self.spark, root):
-            number = int(name.removeprefix("batch=").split("-")[0])
+            number = int(name.removeprefix("table_batch=").split("-")[0])
             if wanted(number) and number not in complete and files.exists(self.spark, f"{root}/{name}/{MARKER}"):
                 complete[number] = f"{root}/{name}"
         return complete

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefn import millis_to_utc_day
 from tidemark.sources import messages as msg
-from tidemark.streaming.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable
 from tidemark.streaming.speed_layer import run_id
 
 EVENT_OFFSETS = T.StructType([

@@ -3,7 +3,7 @@ the user-status table, a quarantine for undecodable records and the
 consumed-range ledger.
 
 Every branch writes from ``foreachBatch`` into tables that take each batch
-once (see ``tidemark.streaming.batch_table``): a batch replayed after a
+once (see ``tidemark.sources.batch_table``): a batch replayed after a
 failure (Structured Streaming replays the last uncommitted batch with the
 same id and the same offsets) adds nothing that is stored already. The
 archive holds each position once, however often a record is delivered.
@@ -29,7 +29,7 @@ from tidemark.operators.status import EVENT_ORDER, named_users, newest_by
 from tidemark.schemas import ARCHIVE, CLICK_COLUMNS, ENVELOPE, LEDGER, POSITION_COLUMNS, QUARANTINE
 from tidemark.sources import files
 from tidemark.sources import messages as msg
-from tidemark.streaming.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable
 from tidemark.streaming.status_table import EVENT_TIME, MODE_ORDER, StatusTable
 
 DEFAULT_TRIGGER = "5 seconds"

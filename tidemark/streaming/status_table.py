@@ -1,7 +1,7 @@
 """The serving table for user status, kept as Parquet without a table format.
 
 A micro-batch writes only its own winners, one row per user with the columns
-that order it (see ``tidemark.streaming.batch_table``). Reading resolves one
+that order it (see ``tidemark.sources.batch_table``). Reading resolves one
 row per user: clicks beat the rows the table was created with and compete by
 the mode's order, whether upkeep has merged them or not.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import STORED_STATUS, STORED_STATUS_COLUMNS
-from tidemark.streaming.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable
 
 ARRIVAL = "arrival"
 EVENT_TIME = "event_time"

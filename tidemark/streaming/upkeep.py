@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.streaming import counts, speed_layer
-from tidemark.streaming.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable
 from tidemark.streaming.speed_layer import SpeedLayerPaths
 from tidemark.streaming.status_table import EVENT_TIME, StatusTable
 
