@@ -8,9 +8,9 @@ A table's folder holds
   listings short; the names must not be those of columns);
 * ``merged/table_part=<id>/``: rows of older batches in fewer, larger files;
 * numbered versions (see ``tidemark.sources.versions``), each naming the
-  merged parts that count and, for each run, the last batch they cover.
+  parts that count and, for each run, the last batch they cover.
 
-Nothing is ever changed once written. A batch counts as soon as its folder
+Nothing is ever changed once written, unless rows are to be erased. A batch counts as soon as its folder
 bears a marker, and a retried batch that is there already is not written
 again. A reader takes the latest complete version and the batches after it,
 so it sees each batch once and never a half-written one.
@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,7 @@ from tidemark.sources.versions import MARKER, Versions
 
 BLOCK = 1000
 STATE = "state.json"
+BASES = ("merged", "batches")
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ class BatchTable:
         self.fold = fold
         self.partition_by = partition_by
         self.versions = Versions(spark, path)
+        self._written: list[str] = []
 
     def has_batch(self, batch_id: int, run: str) -> bool:
         """Whether the batch is stored completely."""
@@ -71,34 +73,59 @@ class BatchTable:
     def read(self) -> DataFrame:
         """All rows; those that ``fold`` would merge may still be apart."""
         parts, folded = self._state()
-        return self._load(parts, [folder for *_, folder in self._after(folded)])
+        return self._load([*parts, *(folder for *_, folder in self._after(folded))])
 
     def batch(self, batch_id: int, run: str = "0") -> DataFrame:
         """The rows of one batch."""
-        return self._load([], [self._of_block(run, batch_id // BLOCK, lambda n: n == batch_id)[batch_id]])
+        return self._load([self._of_block(run, batch_id // BLOCK, lambda n: n == batch_id)[batch_id]])
 
     def compact(self) -> bool:
         """Merge the batches written since the last upkeep; returns whether
-        there were any.
-
-        The last batch of each run stays as it is: its stream may not have
-        finished it. Readers of earlier versions are left undisturbed.
-        """
+        there were any. Readers of earlier versions are left undisturbed."""
         parts, folded = self._state()
         waiting = self._after(folded)
-        last = self._last(waiting)
-        settled = [(run, batch_id, folder) for run, batch_id, folder in waiting if batch_id < last[run]]
-        if not settled:
+        if not waiting:
             return False
-        taken = [folder for *_, folder in settled]
+        taken = [folder for *_, folder in waiting]
         weight = sum(files.size(self.spark, folder) for folder in taken)
-        merging: list[str] = []
         while parts and (size := files.size(self.spark, parts[-1])) <= 2 * weight:
-            merging.append(parts.pop())
+            taken.append(parts.pop())
             weight += size
-        self._publish(self.fold(self._load(merging, taken)), parts, folded | self._last(settled))
+        self._publish(self.fold(self._load(taken)), parts, folded | self._last(waiting))
         return True
 
+    def erase(self, column: str, values: DataFrame) -> list[str]:
+        """Publish a version without the rows whose ``column`` is among
+        ``values`` (one column), and return the folders that still hold such
+        rows.
+
+        Only partition folders with such rows are rewritten; all others keep
+        their files. Folders that this object wrote itself are removed at
+        once. The returned ones are older: whoever runs the table has to
+        remove them, once readers of earlier versions are done.
+        """
+        parts, folded = self._state()
+        waiting = self._after(folded)
+        folders = [*parts, *(folder for *_, folder in waiting)]
+        if not folders:
+            return []
+        gone = values.toDF("gone").distinct()
+        places = self._load(folders, F.input_file_name().alias("file")).select(column, F.regexp_extract("file", f"/({'|'.join(BASES)})/.*/", 0).alias("place"))
+        # One row per partition folder.
+        hit = {row["place"].rstrip("/") for row in places.join(gone, F.col(column) == F.col("gone"), "left_semi").select("place").distinct().collect()}
+        touched, kept = [], []
+        for folder in folders:
+            inner = [f"{folder}/{name}" for name in files.names(self.spark, folder) if self.partition_by and "=" in name]
+            for place in inner or [folder]:
+                (touched if place.removeprefix(self.path) in hit else kept).append(place)
+        if touched:
+            rows = self._load(touched).join(gone, F.col(column) == F.col("gone"), "left_anti")
+            self._publish(rows, kept, folded | self._last(waiting))
+        for place in [place for place in touched if any(place.startswith(own) for own in self._written)]:
+            files.remove(self.spark, place)
+            touched.remove(place)
+        return touched
+
     def count_files(self) -> int:
         """How many files a reader of the table opens."""
         return len(self.read().inputFiles())
@@ -109,7 +136,7 @@ class BatchTable:
         parts, folded = self._state()
         old = [folder for run, batch_id, folder in self._after({}) if batch_id <= folded.get(run, -1)]
         merged = [f"{self.path}/merged/{name}" for name in files.names(self.spark, f"{self.path}/merged")]
-        return old + [folder for folder in merged if folder not in parts]
+        return [folder for folder in old + merged if not any(part.startswith(folder) for part in parts)]
 
     def _publish(self, rows: DataFrame | None, parts: list[str], folded: dict[str, int]) -> None:
         """Make ``parts`` and ``rows``, stored as one more part, the current
@@ -119,18 +146,18 @@ class BatchTable:
             # Few, full files for each partition folder; large ones are split.
             self._write(rows.hint("rebalance", *self.partition_by), part)
             parts = [*parts, part]
-        # Part names, not paths: the table can be moved as a whole.
-        state = {"parts": [part.rsplit("/", 1)[-1] for part in parts], "folded": folded}
+        # Relative names: the table can be moved as a whole.
+        state = {"parts": [part.removeprefix(f"{self.path}/") for part in parts], "folded": folded}
         self.versions.publish(lambda folder: files.write_text(self.spark, f"{folder}/{STATE}", json.dumps(state)))
 
     def _state(self) -> tuple[list[str], dict[str, int]]:
-        """The merged parts that count, oldest first, and the last batch of
-        each run that they cover."""
+        """The parts that count, oldest first, and the last batch of each run
+        that they cover."""
         versions = self.versions.complete()
         if not versions:
             return [], {}
         state = json.loads(files.read_text(self.spark, f"{versions[-1]}/{STATE}"))
-        return [f"{self.path}/merged/{name}" for name in state["parts"]], state["folded"]
+        return [f"{self.path}/{name}" for name in state["parts"]], state["folded"]
 
     def _after(self, folded: dict[str, int]) -> list[tuple[str, int, str]]:
         """Run, number and folder of the complete batches after ``folded``."""
@@ -165,10 +192,13 @@ class BatchTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*columns).write.partitionBy(*self.partition_by).parquet(folder)
-
-    def _load(self, parts: list[str], batches: list[str]) -> DataFrame:
-        frames = [
-            self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{base}").parquet(*folders).select(*self.schema.fieldNames())
-            for base, folders in (("merged", parts), ("batches", batches)) if folders
-        ]
+        self._written.append(folder)
+
+    def _load(self, folders: list[str], *more: Column) -> DataFrame:
+        frames = []
+        for base in BASES:
+            below = [folder for folder in folders if folder.startswith(f"{self.path}/{base}/")]
+            if below:
+                rows = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{base}").parquet(*below)
+                frames.append(rows.select(*self.schema.fieldNames(), *more))
         return reduce(DataFrame.union, frames) if frames else self.spark.createDataFrame([], self.schema)

@@ -45,3 +45,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, found = located(spark, folder)
+    fs.delete(found, True)
