@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import map_batches
-from tidemark.llm.words import range_hashes, slices
+from tidemark.llm.words import string_hashes, slices
 from tidemark.session import read_table
 
 # The pattern that pieces follow:
@@ -233,7 +233,7 @@ class Encoder:
         starts = piece_starts(data, rows)
         ends = np.append(starts[1:], len(data)) if len(starts) else starts
         # Equal pieces have equal 64-bit hashes; each distinct one is merged once.
-        _, shown, piece = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        _, shown, piece = np.unique(string_hashes(data, starts, ends), return_index=True, return_inverse=True)
         ids, counts = self.encode_pieces(data, starts[shown], ends[shown])
         first = np.cumsum(counts) - counts
         sizes = counts[piece]

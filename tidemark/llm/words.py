@@ -8,7 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidemark.llm.xxh import xxh64
+
 SLICE_BYTES = 1 << 20
+LONG_STRING = 512
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -44,6 +47,18 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return scrambled((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts])
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte string data[start:end].
+
+    From 1,024 bytes on, ``range_hashes`` gives some unequal strings of a
+    simple pattern one hash; long strings therefore get their XXH64.
+    """
+    found = range_hashes(data, starts, ends)
+    long = np.flatnonzero(ends - starts >= LONG_STRING)
+    found[long] = xxh64(data, starts[long], ends[long])
+    return found
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive rows with about ``size`` bytes of text: first row, the
     bytes, and where each row starts (and the last ends). Null is empty."""
