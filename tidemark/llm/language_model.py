@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import map_batches, stored
-from tidemark.llm.words import LOWER, range_hashes, slices, words
+from tidemark.llm.words import LOWER, string_hashes, slices, words
 from tidemark.session import read_table
 
 END = 1  # stands for the end of a document among the hashes of words
@@ -33,18 +33,20 @@ CLASSES = 64
 STATE = 24
 ROUNDS = 4
 COPY_TOKENS = 1 << 19  # a copy of the model is worth sending for so many tokens
-STREAMS = 128
+STREAMS = 512
 STEPS = 16
-HELD_TOKENS = 128 * STREAMS * STEPS
+HELD_TOKENS = 32 * STREAMS * STEPS
 BLOCK = 1 << 13
 SOFTMAX_ROWS = 1 << 15
+CACHED_ROWS = 2048  # keeps the rows of scores worked on at once small
+MOST_LOGIT = 80.0
 
 
 def tokens(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (signed) of the words of all rows, each row closed by an end,
     and where each row starts (and the last ends). A to Z are lower-cased."""
     starts, ends, firsts = words(data, rows)
-    found = range_hashes(LOWER[data], starts, ends).view(np.int64)
+    found = string_hashes(LOWER[data], starts, ends).view(np.int64)
     return np.insert(found, firsts[1:], END), firsts + np.arange(len(rows))
 
 
@@ -97,15 +99,36 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def logits(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Scores of all choices for each state, within what exp can take."""
+    x = states @ weights
+    x += bias
+    return np.clip(x, -MOST_LOGIT, MOST_LOGIT, out=x)
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    x /= x.sum(axis=1, keepdims=True)
-    return x
+def log_chance(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Log probability of each state's choice."""
+    out = np.empty(len(states), states.dtype)
+    for at in range(0, len(states), CACHED_ROWS):
+        x = logits(states[at : at + CACHED_ROWS], weights, bias)
+        own = x[np.arange(len(x)), choice[at : at + CACHED_ROWS]]
+        out[at : at + CACHED_ROWS] = own - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
+    return out
+
+
+def choice_gradients(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gradients of the choices' log loss for states, weights and bias."""
+    of_states, of_weights, of_bias = np.empty_like(states), np.zeros_like(weights), np.zeros_like(bias)
+    for at in range(0, len(states), CACHED_ROWS):
+        own = states[at : at + CACHED_ROWS]
+        error = logits(own, weights, bias)
+        np.exp(error, out=error)
+        error /= (error @ np.ones(error.shape[1], error.dtype))[:, None]
+        error[np.arange(len(own)), choice[at : at + CACHED_ROWS]] -= 1
+        of_states[at : at + CACHED_ROWS] = error @ weights.T
+        of_weights += own.T @ error
+        of_bias += np.ones(len(own), error.dtype) @ error
+    return of_states, of_weights, of_bias
 
 
 class RecurrentModel:
@@ -151,12 +174,14 @@ class RecurrentModel:
         """Natural log probability of each place after its state."""
         w = self.weights
         kind, word = np.divmod(places, CLASS_WORDS)
-        out = log_softmax(states @ w["classes"] + w["class_bias"])[np.arange(len(places)), kind]
+        out = log_chance(states, w["classes"], w["class_bias"], kind)
         order = np.argsort(kind, kind="stable")
         cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        states, word, within = states[order], word[order], np.empty_like(out)
         for k in np.flatnonzero(np.diff(cuts)):
-            mine = order[cuts[k] : cuts[k + 1]]
-            out[mine] += log_softmax(states[mine] @ w["words"][k] + w["word_bias"][k])[np.arange(len(mine)), word[mine]]
+            mine = slice(cuts[k], cuts[k + 1])
+            within[mine] = log_chance(states[mine], w["words"][k], w["word_bias"][k], word[mine])
+        out[order] += within
         return out
 
     def score(self, places: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -203,32 +228,35 @@ class RecurrentModel:
         n = len(flat)
         kind, word = np.divmod(flat, CLASS_WORDS)
         grads = {name: np.zeros_like(x) for name, x in w.items()}
-        error = softmax(h @ w["classes"] + w["class_bias"])
-        error[np.arange(n), kind] -= 1
-        grads["classes"], grads["class_bias"] = h.T @ error, error.sum(axis=0)
-        back = error @ w["classes"].T
+        back, grads["classes"], grads["class_bias"] = choice_gradients(h, w["classes"], w["class_bias"], kind)
         order = np.argsort(kind, kind="stable")
         cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        by_class, word, of_states = h[order], word[order], np.empty_like(h)
         for k in np.flatnonzero(np.diff(cuts)):
-            mine = order[cuts[k] : cuts[k + 1]]
-            own = h[mine]
-            error = softmax(own @ w["words"][k] + w["word_bias"][k])
-            error[np.arange(len(mine)), word[mine]] -= 1
-            grads["words"][k], grads["word_bias"][k] = own.T @ error, error.sum(axis=0)
-            back[mine] += error @ w["words"][k].T
+            mine = slice(cuts[k], cuts[k + 1])
+            of_states[mine], grads["words"][k], grads["word_bias"][k] = choice_gradients(
+                by_class[mine], w["words"][k], w["word_bias"][k], word[mine])
+        back[order] += of_states
         back = back.reshape(len(places), -1, STATE)
+        # What does not depend on later steps is worked out for all steps at once.
+        fresh, reset, keep, new, own = (np.stack(part) for part in zip(*kept))
+        to_new = (1 - keep) * (1 - new * new)
+        to_keep = (fresh - new) * keep * (1 - keep)
+        to_reset = own * reset * (1 - reset)
+        open_ = (before != self.end).astype(h.dtype)[:, :, None]
         later = np.zeros_like(state)
-        gates = np.zeros((len(places), places.shape[1], 3 * STATE), np.float32)
+        gates = np.empty((*places.shape, 3 * STATE), h.dtype)
+        through = np.empty_like(gates)
         for t in range(len(places) - 1, -1, -1):
-            fresh, reset, keep, new, own = kept[t]
             d = back[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (fresh - new) * keep * (1 - keep)
-            d_reset = d_new * own * reset * (1 - reset)
-            gates[t] = np.concatenate((d_reset, d_keep, d_new), axis=1)
-            through = np.concatenate((d_reset, d_keep, d_new * reset), axis=1)
-            grads["states"] += fresh.T @ through
-            later = (d * keep + through @ w["states"].T) * (before[t] != self.end)[:, None]
+            d_new = d * to_new[t]
+            gates[t, :, :STATE] = d_new * to_reset[t]
+            gates[t, :, STATE : 2 * STATE] = d * to_keep[t]
+            gates[t, :, 2 * STATE :] = d_new
+            through[t, :, : 2 * STATE] = gates[t, :, : 2 * STATE]
+            through[t, :, 2 * STATE :] = d_new * reset[t]
+            later = (d * keep[t] + through[t] @ w["states"].T) * open_[t]
+        grads["states"] = fresh.reshape(-1, STATE).T @ through.reshape(-1, 3 * STATE)
         used, inverse = np.unique(before.ravel(), return_inverse=True)
         order = np.argsort(inverse, kind="stable")
         firsts = np.searchsorted(inverse[order], np.arange(len(used)))
@@ -263,6 +291,23 @@ def streams(places: np.ndarray) -> Iterator[np.ndarray]:
             yield places[first:last].reshape(width, -1).T
 
 
+def adapt(weights: np.ndarray, grad: np.ndarray, mean: np.ndarray, square: np.ndarray, pace: np.float32) -> None:
+    """Move the weights against the running mean of their gradients, scaled
+    by that of the squares. All in place; ``grad`` is used up."""
+    step = grad - mean
+    step *= 0.1
+    mean += step
+    grad *= grad
+    grad -= square
+    grad *= 0.001
+    square += grad
+    np.sqrt(square, out=step)
+    step += 1e-6
+    np.divide(mean, step, out=step)
+    step *= pace
+    weights -= step
+
+
 def fit(model: RecurrentModel, parts: Iterable[np.ndarray], rate: float = 0.01) -> int:
     """Train on a sequence of documents, cut into parallel streams and short
     windows; states are carried from window to window. Returns the number of
@@ -283,9 +328,7 @@ def fit(model: RecurrentModel, parts: Iterable[np.ndarray], rate: float = 0.01)
                 weight = np.float32(window.size / (STREAMS * STEPS))  # a small window counts for less
                 for name, grad in grads.items():
                     grad *= weight
-                    mean[name] += np.float32(0.1) * (grad - mean[name])
-                    square[name] += np.float32(0.001) * (grad * grad - square[name])
-                    model.weights[name] -= pace * mean[name] / (np.sqrt(square[name]) + np.float32(1e-6))
+                    adapt(model.weights[name], grad, mean[name], square[name], pace)
     return learned
 
 
