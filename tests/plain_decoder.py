@@ -18,7 +18,7 @@ FIELDS = [
     ("page_type", TEXT),
 ]
 NAMES = [n for n, _ in FIELDS]
-NUMERIC = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+NUMERIC = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\Z")
 MIN_DATE, MAX_DATE = -62135596800000, 253402300799999
 
 

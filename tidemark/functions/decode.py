@@ -55,7 +55,7 @@ MIN_DATE_MS = -62135596800000
 MAX_DATE_MS = 253402300799999
 
 # Text that reads as a decimal number, with optional sign, fraction and exponent.
-NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # JSON white space that may precede the first value.
 JSON_WHITESPACE = " \t\n\r"
@@ -156,7 +156,7 @@ def decode_columns(text: Column) -> tuple[dict[str, Column], Column]:
     Returns ``({field: column}, accepted)``. Values of rejected rows are
     meaningless and must be filtered out with the flag.
     """
-    return _decode_from_struct(text, parse_fields(text))
+    return decode_fields(text, parse_fields(text))
 
 
 def with_decoded(df: DataFrame, text_col: str, flag: str = "accepted", keep_kinds: bool = False) -> DataFrame:
@@ -174,7 +174,7 @@ def with_decoded(df: DataFrame, text_col: str, flag: str = "accepted", keep_kind
     staged = df.withColumn(parsed_col, parse_fields(F.col(text_col)))
     kinds = {f"__kind_{name}": _kind(F.col(parsed_col)[name]) for name in KIND_FIELDS}
     staged = staged.withColumns(kinds)
-    columns, accepted = _decode_from_struct(
+    columns, accepted = decode_fields(
         F.col(text_col), F.col(parsed_col), {n: F.col(f"__kind_{n}") for n in KIND_FIELDS})
     extra = []
     if keep_kinds:
@@ -186,8 +186,9 @@ def with_decoded(df: DataFrame, text_col: str, flag: str = "accepted", keep_kind
     return staged.select(*keep, F.inline(F.array(decoded)))
 
 
-def _decode_from_struct(text: Column, parsed: Column,
-                        kinds: dict[str, Column] | None = None) -> tuple[dict[str, Column], Column]:
+def decode_fields(text: Column, parsed: Column,
+                  kinds: dict[str, Column] | None = None) -> tuple[dict[str, Column], Column]:
+    """Like ``decode_columns``, for a payload parsed by ``parse_fields``."""
     kinds = kinds or {}
     columns: dict[str, Column] = {}
     checks = [

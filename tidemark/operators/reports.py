@@ -38,6 +38,30 @@ def clicks_per_day_event(clicks: DataFrame) -> DataFrame:
     )
 
 
+def audience_cube(clicks: DataFrame) -> DataFrame:
+    """Clicks and distinct users for every combination of day, country,
+    partner and event, and for every subset of these four.
+
+    ``all_*`` flags mark the dimensions a row does not tell apart; a null
+    without the flag is a value like any other. Clicks are first reduced to
+    one row per finest combination and user, so the sixteen-fold expansion
+    meets counts instead of clicks.
+    """
+    fine = (
+        clicks.select(_day(clicks).alias("dt"), text.country_code(F.col("country")).alias("country"), "partner_id",
+                      text.event_name(F.col("event")).alias("event"), _non_empty_user().alias("user_id"))
+        .groupBy("dt", "country", "partner_id", "event", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    flags = {"all_days": "dt", "all_countries": "country", "all_partners": "partner_id", "all_events": "event"}
+    return (
+        fine.cube(*flags.values())
+        .agg(F.sum("n").alias("clicks"), F.countDistinct("user_id").alias("users"),
+             *[(F.grouping(column) == 1).alias(flag) for flag, column in flags.items()])
+        .select(*flags, *flags.values(), "clicks", "users")
+    )
+
+
 def daily_active_users(clicks: DataFrame) -> DataFrame:
     """Distinct non-empty users and all clicks per UTC day."""
     return (

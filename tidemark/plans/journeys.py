@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import session
-from tidemark.operators import journeys
+from tidemark.operators import journeys, reports
 from tidemark.schemas import POSITION_COLUMNS
 from tidemark.sources import archive
 from tidemark.sources import messages as msg
+from tidemark.sources.versions import replace_view
 
 
 def _all_clicks(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -38,3 +39,10 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of each starting week who come back in later weeks."""
     return journeys.weekly_retention(_all_clicks(spark, data_dir, ["user_id", "date"]))
+
+
+def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and distinct users for every combination of day, country,
+    partner and event, stored for dashboards as ``views/audience_cube``."""
+    clicks = _all_clicks(spark, data_dir, ["date", "country", "partner_id", "event", "user_id"])
+    return replace_view(reports.audience_cube(clicks), session.view_path(spark, "audience_cube"))

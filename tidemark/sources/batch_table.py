@@ -46,15 +46,20 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 class BatchTable:
     """``schema``: the columns of the rows. ``fold`` reduces the rows of
     several batches without changing what the table says. It runs on some
-    batches first, then on its own results together with others."""
+    batches first, then on its own results together with others.
+
+    With ``order_by``, every part is gathered by ``partition_by`` and sorted
+    by these columns inside each file, so that a filter on them skips most
+    row groups."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 fold: Callable[[DataFrame], DataFrame] = distinct_rows, partition_by: tuple[str, ...] = ()):
+                 fold: Callable[[DataFrame], DataFrame] = distinct_rows, partition_by: tuple[str, ...] = (), order_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.fold = fold
         self.partition_by = partition_by
+        self.order_by = order_by
         self.versions = Versions(spark, path)
         self._written: list[str] = []
 
@@ -144,7 +149,7 @@ class BatchTable:
         if rows is not None:
             part = f"{self.path}/merged/table_part={uuid.uuid4().hex[:12]}"
             # Few, full files for each partition folder; large ones are split.
-            self._write(rows.hint("rebalance", *self.partition_by), part)
+            self._write(rows if self.order_by else rows.hint("rebalance", *self.partition_by), part)
             parts = [*parts, part]
         # Relative names: the table can be moved as a whole.
         state = {"parts": [part.removeprefix(f"{self.path}/") for part in parts], "folded": folded}
@@ -191,7 +196,10 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*columns).write.partitionBy(*self.partition_by).parquet(folder)
+        rows = rows.select(*columns)
+        if self.order_by:
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.order_by)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
         self._written.append(folder)
 
     def _load(self, folders: list[str], *more: Column) -> DataFrame:
