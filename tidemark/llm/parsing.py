@@ -128,12 +128,11 @@ def _shared(a: list[int], b: list[int], most: int) -> float:
 def likeness(a: tuple[list[int], list[int]], b: tuple[list[int], list[int]]) -> float:
     """How much of two texts agrees, from 0 to 1, by their fingerprints.
 
-    Texts with few long phrases are compared by short ones too.
+    The names of long phrases weigh the more, the more of them there are:
+    half in a text without any, all from ``SHORT_NAMES`` on.
     """
-    long = _shared(a[1], b[1], LONG_NAMES)
-    if max(len(a[1]), len(b[1])) >= SHORT_NAMES:
-        return long
-    return (long + _shared(a[0], b[0], SHORT_NAMES)) / 2
+    weight = (1 + min(1.0, max(len(a[1]), len(b[1])) / SHORT_NAMES)) / 2
+    return weight * _shared(a[1], b[1], LONG_NAMES) + (1 - weight) * _shared(a[0], b[0], SHORT_NAMES)
 
 
 def written(fingerprint: tuple[list[int], list[int]]) -> str:
@@ -183,7 +182,7 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     descending order of doc_id (null last, equal ids by a hash of the text).
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next. Null texts are empty; two empty texts are
-    alike.
+    alike. An empty table gives an empty result.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -38,6 +38,7 @@ WORDS = re.compile(r"[^\s]++")
 
 TRAINING_DOCUMENTS = 2000
 CANDIDATES = 4
+SURROUNDINGS = 50
 SURE = 0.8
 ROUNDS = 12
 AGREEMENT = 6.0
@@ -104,7 +105,11 @@ SHAPE_FEATURES = 8
 
 
 def mentions(text: str, known: list[tuple[int, int, int]]) -> list[Mention]:
-    """All mentions of a text in order; those of ``known`` carry a label."""
+    """All mentions of a text in order; those of ``known`` carry a label.
+
+    Other numbers of up to six characters are no mentions: no kind of
+    personal data is that short.
+    """
     spans = [(start, end, kind) for kind, start, end in known]
     taken = sorted(spans)
     other = [m.span() for m in NUMBERS.finditer(text) if m.end() - m.start() > 6] if DIGIT.search(text) else []
@@ -257,8 +262,9 @@ def find(texts: list[str], field: RandomField) -> list[tuple[list, list]]:
     return out
 
 
-def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> RandomField:
-    """Fit the field on at most ``most`` documents that hold personal data.
+def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS, surroundings: int = SURROUNDINGS) -> RandomField:
+    """Fit the field on at most ``most`` documents that hold personal data,
+    and on at most ``surroundings`` places of each.
 
     A hash threshold first thins the documents to about ``CANDIDATES`` times
     as many, whatever their number, so that the driver receives no more.
@@ -266,15 +272,21 @@ def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> RandomField:
     share = min(1.0, CANDIDATES * most / max(docs.count(), 1))
     thinned = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
     hinted = thinned.select("text").filter(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 ().-]{5,}[0-9]"))
-    texts = [row["text"] for row in _short_first(hinted, most)]
+    texts = [row["text"] for row in _sample(hinted, most, surroundings)]
     return fit(graph([mentions(text, certain(text)) for text in texts]))
 
 
-def _short_first(texts: DataFrame, most: int) -> list:
+def _sample(texts: DataFrame, most: int, surroundings: int) -> list:
     """A bounded sample: each text stands by the surroundings of its numbers
-    and addresses, so that long texts stay small on the driver."""
-    near = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[^\n]{0,40}(?:@|[0-9]{2})[^\n]{0,60}"), F.lit(0)), 1, 50), "\n")
-    return texts.select(near.alias("text"), F.xxhash64("text").alias("order")).orderBy("order").limit(most).collect()
+    and addresses, so that long texts stay small on the driver. Those with
+    the smallest hashes are taken, from anywhere in the text and in its order."""
+    near = F.regexp_extract_all("text", F.lit(r"[^\n]{0,40}(?:@|[0-9]{2})[^\n]{0,60}"), F.lit(0))
+    hashes = F.array_sort(F.transform("near", lambda x: F.xxhash64(x)))
+    last = F.get(hashes, F.least(F.size("near"), F.lit(surroundings)) - 1)
+    taken = F.filter(F.array_distinct("near"), lambda x: F.xxhash64(x) <= F.col("last"))
+    # Cut down before the order is sought: no whole text leaves its task.
+    places = texts.select(near.alias("near"), F.xxhash64("text").alias("order")).withColumn("last", last)
+    return places.select(F.array_join(taken, "\n").alias("text"), "order").orderBy("order").limit(most).collect()
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:
@@ -286,6 +298,7 @@ def find_personal_data(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataF
     kind:start:end in code points, by kind, then start.
 
     Null texts are empty and hold nothing; repeated rows each keep theirs.
+    An empty table gives an empty result.
     """
     field = train(docs, most)
 
@@ -311,7 +324,10 @@ def masked(text: str, spans: list[tuple[int, int, int]]) -> str:
 
 
 def mask_personal_data(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced by its kind."""
+    """``docs`` with personal data in ``text`` replaced by its kind.
+
+    Null texts stay null, repeated rows stay, and so do all other columns.
+    """
     field = train(docs, most)
     place = docs.columns.index("text")
 

@@ -169,7 +169,8 @@ def fold(folds: int) -> Column:
 
 def training_examples(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> list:
     """Features and labels of at most ``most`` labelled documents, chosen by
-    hash among those that are not held out."""
+    hash among those that are not held out. Of rows that repeat an id, the
+    one with the least text counts."""
     marked = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     chosen = marked.filter(fold(5) != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
@@ -183,13 +184,18 @@ def training_examples(docs: DataFrame, labels: DataFrame, most: int = TRAINING_D
                         pa.ListArray.from_arrays(cuts, pa.array(feature, pa.int32())),
                         pa.ListArray.from_arrays(cuts, pa.array(value)),
                         batch.column(1).slice(first, len(rows) - 1),
+                        batch.column(2).slice(first, len(rows) - 1),
                     ],
-                    names=["feature", "value", "quality"],
+                    names=["feature", "value", "quality", "place"],
                 )
 
     # At most ``most`` labels are broadcast.
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
-    found = map_batches(known, of_batches, "feature array<int>, value array<float>, quality int").limit(2 * most).toArrow()
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.first("quality").alias("quality")
+    )
+    known = known.select("text", "quality", F.xxhash64("doc_id").alias("place"))
+    found = map_batches(known, of_batches, "feature array<int>, value array<float>, quality int, place long").toArrow()
+    found = found.sort_by("place")  # the same order in every run
     return [
         (np.asarray(f.values), np.asarray(v.values), q.as_py())
         for f, v, q in zip(found["feature"], found["value"], found["quality"])

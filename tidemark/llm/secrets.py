@@ -2,8 +2,9 @@
 
 Candidates are matched in every text. Their hashes are then counted over
 the whole corpus by distinct owners and repositories: a value that many
-owners hold is an example copied from documentation, one that a single
-owner holds looks like a credential in use.
+owners hold, or that one owner holds in many repositories, is an example
+copied from documentation; one that stays in few places looks like a
+credential in use.
 
 Runs on DataFrame functions alone.
 """
@@ -94,19 +95,21 @@ def ownership(found: DataFrame) -> DataFrame:
     return owners.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
-def find_secrets(docs: DataFrame, example_owners: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, example_owners: int = 3, example_repositories: int = 10) -> DataFrame:
     """All documents with their credentials.
 
     ``docs``: doc_id, text, owner, repository. A secret held by
-    ``example_owners`` owners or more counts as a copied example. Returns
+    ``example_owners`` owners or more, or found in ``example_repositories``
+    repositories or more, counts as a copied example. Returns
     doc_id, ``spans`` (array of start, kind_order, kind, end, live) in order
     of start. Null texts are empty; a null owner or repository counts as one
-    more owner or repository; repeated rows each keep their row.
+    more owner or repository; repeated rows each keep their row. An empty
+    table gives an empty result.
     """
     found = stored(candidates(docs), "secret-candidates")
     marked = stored(spans(found), "secret-spans")
     joined = marked.join(ownership(marked), "secret")
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     order = F.element_at(F.create_map(*[F.lit(x) for kv in KIND_ORDER.items() for x in kv]), F.col("kind"))
     per_row = (
         joined.filter((F.col("kind") != "opaque") | live)

@@ -168,13 +168,9 @@ def links(distinct: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFr
     return compared(within, radius).union(compared(across, radius)).distinct()
 
 
-def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """doc_id, fingerprint (signed long) and component_id of every document.
-
-    component_id is the smallest doc_id that can be reached over links.
-    Texts without words, null ones included, have fingerprint 0 and are
-    linked like any other. Repeated rows each keep their row.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """doc_id, fingerprint, component_id and root, a fingerprint that stands
+    for the component."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
     roots = components(links(distinct, radius))
@@ -182,22 +178,40 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_print = rooted.join(least, "root").select(F.col("fingerprint").alias("print"), "component_id")
-    return prints.join(of_print, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
+    of_print = rooted.join(least, "root").select(F.col("fingerprint").alias("print"), "component_id", "root")
+    return prints.join(of_print, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id", "root")
+
+
+def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """doc_id, fingerprint (signed long) and component_id of every document.
+
+    component_id is the smallest doc_id that can be reached over links; null
+    if no document of the component has an id. Texts without words, null
+    ones included, have fingerprint 0 and are linked like any other.
+    Repeated rows each keep their row. An empty table gives an empty result.
+    """
+    return _grouped(docs, shingle_words, radius).drop("root")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The documents without near-duplicates: the one with the smallest
     doc_id of each component stays, with its columns unchanged.
 
-    Rows without doc_id are never compared and stay. Of rows that repeat
-    both id and text, one stays.
+    Rows without doc_id stay only where no document of their component has
+    one: then one of them does. Of rows that repeat both id and text, one
+    stays.
     """
-    groups = duplicate_groups(docs.filter("doc_id is not null"), shingle_words, radius)
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
+    groups = stored(_grouped(docs, shingle_words, radius), "near-duplicates")
+    kept = groups.filter("component_id is not null").select(F.col("component_id").alias("kept_id")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
     once = rows.join(kept, rows["id"] == kept["kept_id"], "left_semi").dropDuplicates(["id", "text_hash"])
-    return once.select("row.*").union(docs.filter("doc_id is null"))
+    # Texts without an id are known by their hash.
+    nameless = rows.filter("id is null")
+    prints = fingerprints(docs.filter("doc_id is null").select(F.xxhash64("text").alias("doc_id"), "text"), shingle_words)
+    roots = groups.filter("component_id is null").select(F.col("fingerprint").alias("print"), "root").distinct()
+    chosen = prints.join(roots, prints["fingerprint"] == roots["print"]).groupBy("root").agg(F.min("doc_id").alias("kept_hash"))
+    alone = nameless.join(chosen, nameless["text_hash"] == chosen["kept_hash"], "left_semi").dropDuplicates(["text_hash"])
+    return once.select("row.*").union(alone.select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
