@@ -144,6 +144,16 @@ def test_json_scan_keeps_case_distinct_keys(spark, odd_dir, table, tmp_path):
         spark.conf.set("spark.sql.caseSensitive", before)
 
 
+def test_json_scan_keeps_the_last_value_of_a_repeated_key(spark, tmp_path):
+    # Lines made up for the test.
+    (tmp_path / "a.jsonl").write_text('{"id": 1, "user": 2, "user": 3}\n{"id": 2, "user": 4.5, "in": {"x": 1, "x": "b", "y": [1]}}\n'
+                                      '{"id": 3, "in": {"x": "c"}, "in": {"y": [2], "z": 1}}\n')
+    frame = landing_jobs.json_scan(spark, str(tmp_path))
+    assert frame.schema.simpleString() == "struct<id:bigint,in:struct<x:string,y:array<bigint>,z:bigint>,user:double>"
+    rows = [(r["id"], r["user"], r["in"] and tuple(r["in"])) for r in frame.orderBy("id").collect()]
+    assert rows == [(1, 3.0, None), (2, 4.5, ("b", [1], None)), (3, None, (None, [2], 1))]
+
+
 def _first_object(line):
     import json
 
