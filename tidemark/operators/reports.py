@@ -9,6 +9,8 @@ one row per map task, not a third of the data, to any single reducer.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,21 +46,30 @@ def audience_cube(clicks: DataFrame) -> DataFrame:
 
     ``all_*`` flags mark the dimensions a row does not tell apart; a null
     without the flag is a value like any other. Clicks are first reduced to
-    one row per finest combination and user, so the sixteen-fold expansion
-    meets counts instead of clicks.
+    one row per finest combination and user. These rows are brought together
+    by user, so that the sixteen-fold expansion and the search for distinct
+    users stay inside a task, and only counts are shuffled after it.
+    Anonymous clicks are no one's and are dealt out by their dimensions.
     """
+    flags = {"all_days": "dt", "all_countries": "country", "all_partners": "partner_id", "all_events": "event"}
+    names = list(flags.values())
+    dealt = F.when(F.col("user_id").isNull(), F.xxhash64(*names))
     fine = (
         clicks.select(_day(clicks).alias("dt"), text.country_code(F.col("country")).alias("country"), "partner_id",
                       text.event_name(F.col("event")).alias("event"), _non_empty_user().alias("user_id"))
-        .groupBy("dt", "country", "partner_id", "event", "user_id")
+        .groupBy(*names, "user_id", dealt.alias("dealt"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .repartition("user_id", "dealt")
     )
-    flags = {"all_days": "dt", "all_countries": "country", "all_partners": "partner_id", "all_events": "event"}
+    subsets = [
+        F.struct(*[F.lit(name in left).alias(flag) for flag, name in flags.items()],
+                 *[F.when(F.lit(name not in left), F.col(name)).alias(name) for name in names])
+        for size in range(len(names) + 1) for left in combinations(names, size)
+    ]
     return (
-        fine.cube(*flags.values())
-        .agg(F.sum("n").alias("clicks"), F.countDistinct("user_id").alias("users"),
-             *[(F.grouping(column) == 1).alias(flag) for flag, column in flags.items()])
-        .select(*flags, *flags.values(), "clicks", "users")
+        fine.select("user_id", "dealt", "n", F.inline(F.array(*subsets)))
+        .groupBy(*flags, *names, "user_id", "dealt").agg(F.sum("n").alias("n"))
+        .groupBy(*flags, *names).agg(F.sum("n").alias("clicks"), F.count("user_id").alias("users"))
     )
 
 
