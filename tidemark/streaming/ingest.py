@@ -81,13 +81,15 @@ def start_folder_stream(spark: SparkSession, folder: str, out: str, checkpoint:
     run = run_id(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = landing.numbered_lines(batch).select(
+        numbered, landed = landing.numbered_batch(batch)
+        lines = numbered.select(
             "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
         decoded = landing.decode_lines(lines).persist()
         try:
             _overwrite_batch(landing.accepted_lines(decoded), f"{out}/clicks", batch_id, ("dt",), run=run)
             _overwrite_batch(landing.rejected_lines(decoded), f"{out}/quarantine", batch_id, run=run)
-            _overwrite_batch(batch.select("file_name").distinct(), f"{out}/_files", batch_id, run=run)
+            names = spark.createDataFrame([(name,) for _, name, _ in landed], FILES)
+            _overwrite_batch(names.coalesce(1), f"{out}/_files", batch_id, run=run)
         finally:
             decoded.unpersist()
 

@@ -5,7 +5,7 @@ modification order. Each line becomes one message: value is the line's
 UTF-8 bytes exactly (carriage returns and byte-order marks kept), key is
 null, topic is 'replay', partition 0, and offsets run on from the previous
 file. Each batch also records the next free offset in ``_next``, one row
-per batch; a replayed batch recomputes the same offsets from the batches
+per batch; a replayed batch recomputes the same offsets from the batch
 before it and replaces its own output.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.landing import REPLAY_TOPIC, file_bases, file_blocks, numbered_lines
+from tidemark.sources.landing import REPLAY_TOPIC, file_blocks, numbered_batch
 from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
 
 REPLAYED = T.StructType([
@@ -27,14 +27,13 @@ REPLAYED = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
-NEXT = T.StructType([T.StructField("next_offset", T.LongType()), T.StructField("run", T.StringType()),
-                     T.StructField("batch_id", T.LongType())])
+NEXT = T.StructType([T.StructField("next_offset", T.LongType())])
 
 
 def landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream of the lines of landed files, oldest file first,
     ``max_files_per_trigger`` files per micro-batch (one by default). Each
-    batch is numbered with ``landing.numbered_lines``."""
+    batch is numbered with ``landing.numbered_batch``."""
     return file_blocks(spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)), folder)
 
 
@@ -46,29 +45,25 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
     run = run_id(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The next free offset after this run's earlier batches: one small
-        # row per batch, so this is a single number.
-        earlier = _read_or_empty(spark, f"{out}/_next", NEXT).where(
-            (F.col("run") == run) & (F.col("batch_id") < batch_id))
-        base = earlier.agg(F.max("next_offset")).first()[0] or 0
+        # Every batch of a run stores one number for the next.
+        earlier = _read_or_empty(spark, f"{out}/_next/run={run}/batch_id={batch_id - 1}", NEXT).first()
+        base = earlier["next_offset"] if earlier else 0
         # Files of the batch in landing order, each starting after the lines
         # of the files before it; a line's offset adds its position.
-        lines = numbered_lines(batch)
-        files = lines.groupBy("file_name", "file_modified").agg(F.count(F.lit(1)).alias("n"))
-        bases = file_bases(files).select("file_name", "base")
-        numbered = lines.join(bases, "file_name").select(
+        lines, landed = numbered_batch(batch)
+        bases = []
+        for _, name, n in landed:
+            bases.append((name, base))
+            base += n
+        numbered = lines.join(F.broadcast(spark.createDataFrame(bases, "file_name string, base long")), "file_name").select(
             F.lit(None).cast("binary").alias("key"),
             F.col("line").cast("binary").alias("value"),
             F.lit(REPLAY_TOPIC).alias("topic"),
             F.lit(0).alias("partition"),
-            (F.lit(base) + F.col("base") + F.col("pos")).cast("bigint").alias("offset"),
-        ).persist()
-        try:
-            _overwrite_batch(numbered, out, batch_id, run=run)
-            nxt = numbered.agg(F.coalesce(F.max("offset") + 1, F.lit(base).cast("bigint")).alias("next_offset"))
-            _overwrite_batch(nxt, f"{out}/_next", batch_id, run=run)
-        finally:
-            numbered.unpersist()
+            (F.col("base") + F.col("pos")).alias("offset"),
+        )
+        _overwrite_batch(numbered, out, batch_id, run=run)
+        _overwrite_batch(spark.createDataFrame([(base,)], NEXT).coalesce(1), f"{out}/_next", batch_id, run=run)
 
     w = landed_files(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
