@@ -166,3 +166,8 @@ def test_runs_read_only_days_they_touch(spark, tmp_path):
             [(dt.date(1970, 1, 1), 5, 1, 5, 5, 10.0), (dt.date(1970, 1, 2), 5, 2, 5, 5, 10.0)])
         assert {r.user_id: r.last_session_id for r in read_view(spark, layer.views["status"]).collect()} == {"a": "s4", "b": "s7", "c": "s9"}
     assert rows(layer.changes.read().select("run", "new_clicks", "clicks")) == [(1, 3, 3), (1, 5, 5), (2, 2, 5)]
+
+
+def test_purchase_attribution_decodes_once(spark, odd_dir):
+    plan = journeys.purchase_attribution(spark, odd_dir)._jdf.queryExecution().toString()
+    assert "from_json" not in plan

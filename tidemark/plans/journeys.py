@@ -26,9 +26,16 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases and revenue per outside site that led into the session."""
+    """Purchases and revenue per outside site that led into the session.
+
+    The report looks at the clicks several times, so they are decoded once
+    and stored under the shared folder first.
+    """
     columns = ["session_id", "date", "event", "cart_amount", "current_url", "referrer"]
-    return journeys.purchase_attribution(_all_clicks(spark, data_dir, columns))
+    clicks = _all_clicks(spark, data_dir, columns)
+    stored = f"{session.new_work_dir(spark, 'purchase-attribution')}/clicks"
+    clicks.write.parquet(stored)
+    return journeys.purchase_attribution(spark.read.schema(clicks.schema).parquet(stored))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
