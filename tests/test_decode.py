@@ -93,3 +93,10 @@ def test_extract_payload_keeps_copies_and_replaces_bad_bytes(spark, odd_dir):
     got = [r.payload for r in out.select("payload").collect()]
     assert sum(g is None for g in got) == sum(w is None for w in want)
     assert sorted(g for g in got if g is not None) == sorted(w for w in want if w is not None)
+
+
+def test_decode_is_short_enough_for_the_jvm_to_compile(spark):
+    """HotSpot leaves methods of more than 8,000 bytes to its interpreter."""
+    clicks = with_decoded(spark.range(3).selectExpr("cast(id AS string) AS text"), "text").where("accepted")
+    stages = clicks._jdf.queryExecution().debug().codegenToSeq()
+    assert stages.size() and all(stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
