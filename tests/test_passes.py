@@ -1,8 +1,16 @@
 """How often jobs look at their input, and what they compare to find copies."""
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from helpers import rows
+from tidemark.batch_layer import BatchLayer
+from tidemark.schemas import CLICK_FIELDS
 from tidemark.sources.messages import each_once
 
+POSITION_FIELDS = [T.StructField("src_topic", T.StringType()), T.StructField("src_partition", T.IntegerType()),
+                   T.StructField("src_offset", T.LongType())]
+
 
 def test_rows_come_once_and_are_not_sorted_for_it(spark):
     kind = "place long, payload string"
@@ -14,3 +22,20 @@ def test_rows_come_once_and_are_not_sorted_for_it(spark):
         assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
     with each_once(given.distinct().where("place = 1"), ["place"]) as kept:
         assert rows(kept) == [(1, "a")]
+
+
+def test_a_batch_run_reads_its_clicks_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(date):
+        read.add(1)
+        return date
+
+    schema = T.StructType([T.StructField(name, kind) for name, kind in CLICK_FIELDS] + POSITION_FIELDS)
+    clicks = spark.createDataFrame(
+        [{"user_id": "u", "date": 1_777_000_000_000 + i, "cart_amount": 0.0, "src_topic": "t", "src_partition": 0, "src_offset": i}
+         for i in (0, 1, 2, 2)], schema)
+    layer = BatchLayer(spark, str(tmp_path / "layer"), str(tmp_path / "status"), str(tmp_path / "metrics"))
+    layer.add(clicks.withColumn("date", F.udf(noted, "long")("date")), 1)
+    assert layer.archive().count() == 3
+    assert read.value == 4
