@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import rows
+from tidemark import session
 from tidemark.batch_layer import BatchLayer
 from tidemark.schemas import CLICK_FIELDS
 from tidemark.sources.messages import each_once
@@ -39,3 +40,11 @@ def test_a_batch_run_reads_its_clicks_once(spark, tmp_path):
     layer.add(clicks.withColumn("date", F.udf(noted, "long")("date")), 1)
     assert layer.archive().count() == 3
     assert read.value == 4
+
+
+def test_small_tables_start_no_tasks(spark):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    table = session.small_table(spark, [("a", 1), (None, 2)], schema)
+    assert rows(table) == rows(spark.createDataFrame([("a", 1), (None, 2)], schema))
+    assert "LocalTableScan" in table._jdf.queryExecution().executedPlan().toString()
+    assert session.small_table(spark, [], schema).count() == 0

@@ -10,13 +10,16 @@ file list adds nothing twice when repeated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import CLICK_FIELDS
+from tidemark.session import small_table
 from tidemark.sources import landing
 from tidemark.streaming.replay import landed_files
 from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
@@ -86,10 +89,17 @@ def start_folder_stream(spark: SparkSession, folder: str, out: str, checkpoint:
             "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "file_modified")
         decoded = landing.decode_lines(lines).persist()
         try:
-            _overwrite_batch(landing.accepted_lines(decoded), f"{out}/clicks", batch_id, ("dt",), run=run)
-            _overwrite_batch(landing.rejected_lines(decoded), f"{out}/quarantine", batch_id, run=run)
-            names = spark.createDataFrame([(name,) for _, name, _ in landed], FILES)
-            _overwrite_batch(names.coalesce(1), f"{out}/_files", batch_id, run=run)
+            names = small_table(spark, [(name,) for _, name, _ in landed], FILES)
+            outputs = [
+                (landing.accepted_lines(decoded), "clicks", ("dt",)),
+                (landing.rejected_lines(decoded), "quarantine", ()),
+                (names.coalesce(1), "_files", ()),
+            ]
+            # Side by side: a batch of small files spends its time on starting and committing each.
+            store = inheritable_thread_target(
+                lambda output: _overwrite_batch(output[0], f"{out}/{output[1]}", batch_id, output[2], run=run))
+            with ThreadPoolExecutor(len(outputs)) as pool:
+                list(pool.map(store, outputs))
         finally:
             decoded.unpersist()
 

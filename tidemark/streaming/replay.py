@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import small_table
 from tidemark.sources.landing import REPLAY_TOPIC, file_blocks, numbered_batch
 from tidemark.streaming.speed_layer import _overwrite_batch, _read_or_empty, run_id
 
@@ -27,6 +28,7 @@ REPLAYED = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
+BASES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("base", T.LongType())])
 NEXT = T.StructType([T.StructField("next_offset", T.LongType())])
 
 
@@ -55,7 +57,7 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
         for _, name, n in landed:
             bases.append((name, base))
             base += n
-        numbered = lines.join(F.broadcast(spark.createDataFrame(bases, "file_name string, base long")), "file_name").select(
+        numbered = lines.join(F.broadcast(small_table(spark, bases, BASES)), "file_name").select(
             F.lit(None).cast("binary").alias("key"),
             F.col("line").cast("binary").alias("value"),
             F.lit(REPLAY_TOPIC).alias("topic"),
@@ -63,7 +65,7 @@ def start_replay(spark: SparkSession, folder: str, out: str, checkpoint: str,
             (F.col("base") + F.col("pos")).alias("offset"),
         )
         _overwrite_batch(numbered, out, batch_id, run=run)
-        _overwrite_batch(spark.createDataFrame([(base,)], NEXT).coalesce(1), f"{out}/_next", batch_id, run=run)
+        _overwrite_batch(small_table(spark, [(base,)], NEXT).coalesce(1), f"{out}/_next", batch_id, run=run)
 
     w = landed_files(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
