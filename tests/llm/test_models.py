@@ -1,9 +1,11 @@
 """Learned operators: held-out results, and odd rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from tidemark.llm import language_model, neighbours, quality
-from tidemark.llm.words import slices
+from tidemark.llm.words import slices, string_hashes
 
 
 def test_quality_on_held_out_documents(spark, data_root):
@@ -94,6 +96,24 @@ def test_model_learns_from_every_document(spark):
     assert all(np.isfinite(w).all() for w in model.weights.values())
 
 
+def test_tokens_of_long_texts_take_little_memory():
+    draw = np.random.default_rng(3)
+    many = b" ".join(b"w%d" % i for i in draw.integers(0, 10**6, 500_000))
+    texts = [many, b"", b"x" * 300_000 + b" end", many[:1000]]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    rows = np.cumsum([0, *map(len, texts)])
+    tracemalloc.start()
+    found, firsts = language_model.tokens(data, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(data)
+    assert np.diff(firsts).tolist() == [len(t.split()) + 1 for t in texts]
+    want = [int(string_hashes(np.frombuffer(w, np.uint8), np.array([0]), np.array([len(w)])).view(np.int64)[0]) for w in texts[3].split()]
+    assert found[firsts[3] : -1].tolist() == want
+    assert found[: len(want) - 1].tolist() == want[:-1]
+    assert (found[firsts[1:] - 1] == language_model.END).all()
+
+
 def test_streams_hold_every_place():
     for n in (1, 15, 16, 2047, 2048, 5000):
         places = np.arange(n)

@@ -27,6 +27,7 @@ from tidemark.session import read_table
 
 END = 1  # stands for the end of a document among the hashes of words
 SMOOTHING = 0.1
+HASHED_BYTES = 1 << 18
 FREQUENT = 1 << 17
 CLASS_WORDS = 64
 CLASSES = 64
@@ -44,10 +45,21 @@ MOST_LOGIT = 80.0
 
 def tokens(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (signed) of the words of all rows, each row closed by an end,
-    and where each row starts (and the last ends). A to Z are lower-cased."""
+    and where each row starts (and the last ends). A to Z are lower-cased.
+
+    Hashing takes many times the memory of the bytes hashed, so it works on
+    a block of whole words at a time.
+    """
     starts, ends, firsts = words(data, rows)
-    found = string_hashes(LOWER[data], starts, ends).view(np.int64)
-    return np.insert(found, firsts[1:], END), firsts + np.arange(len(rows))
+    found = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        at = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, at + HASHED_BYTES, "right")))
+        block = LOWER[data[at : ends[last - 1]]]
+        found[first:last] = string_hashes(block, starts[first:last] - at, ends[first:last] - at)
+        first = last
+    return np.insert(found.view(np.int64), firsts[1:], END), firsts + np.arange(len(rows))
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
