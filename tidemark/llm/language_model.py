@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +69,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, rows in slices(batch.column(0), 1 << 22):
-                found, times = np.unique(tokens(data, rows)[0], return_counts=True)
-                yield pa.record_batch([pa.array(found), pa.array(times)], names=["token", "n"])
+                counted = pc.value_counts(pa.array(tokens(data, rows)[0]))
+                yield pa.record_batch(counted.flatten(), names=["token", "n"])
 
     return map_batches(docs.select("text"), of_batches, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
@@ -87,11 +88,8 @@ class Frequent:
 
     def find(self, found: np.ndarray) -> np.ndarray:
         """The position of each token in ``hashes``, or -1."""
-        if not len(self.hashes):
-            return np.full(len(found), -1)
-        each, inverse = np.unique(found, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.hashes, each), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == each, at, -1)[inverse]
+        at = pc.index_in(pa.array(found), value_set=pa.array(self.hashes))
+        return pc.fill_null(at, -1).to_numpy()
 
 
 def frequent_tokens(counts: DataFrame) -> Frequent:
@@ -108,7 +106,18 @@ UNKNOWN = VOCABULARY - 1
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def by_gate(rows: np.ndarray) -> np.ndarray:
+    """The columns of the two gates and of the new state as [3, row, STATE],
+    each in one piece of memory, which is quicker to work on."""
+    return np.ascontiguousarray(rows.reshape(len(rows), 3, STATE).swapaxes(0, 1))
 
 
 def logits(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -174,22 +183,28 @@ class RecurrentModel:
             self.weights[name] = flat[at : at + w.size].reshape(w.shape)
             at += w.size
 
-    def step(self, state: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what backpropagation needs."""
-        given, own = self.weights["inputs"][before], state @ self.weights["states"]
-        gates = sigmoid(given[:, : 2 * STATE] + own[:, : 2 * STATE])
-        reset, keep = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE :] + reset * own[:, 2 * STATE :])
-        return new + keep * (state - new), reset, keep, new, own[:, 2 * STATE :]
+    def step(self, state: np.ndarray, before: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, and what backpropagation needs. ``inputs``: those
+        weights by gate."""
+        given, own = inputs.take(before, axis=1), by_gate(state @ self.weights["states"])
+        given[:2] += own[:2]
+        reset, keep = sigmoid(given[:2])
+        new = reset * own[2]
+        new += given[2]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, reset, keep, new, own[2]
 
     def log_chances(self, states: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Natural log probability of each place after its state."""
         w = self.weights
         kind, word = np.divmod(places, CLASS_WORDS)
         out = log_chance(states, w["classes"], w["class_bias"], kind)
-        order = np.argsort(kind, kind="stable")
+        order = np.argsort(kind.astype(np.int16), kind="stable")  # short numbers are sorted by radix
         cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        states, word, within = states[order], word[order], np.empty_like(out)
+        states, word, within = states.take(order, axis=0), word[order], np.empty_like(out)
         for k in np.flatnonzero(np.diff(cuts)):
             mine = slice(cuts[k], cuts[k + 1])
             within[mine] = log_chance(states[mine], w["words"][k], w["word_bias"][k], word[mine])
@@ -208,11 +223,12 @@ class RecurrentModel:
         totals = np.zeros(len(order))
         state = np.zeros((len(order), STATE), np.float32)
         before = np.zeros(len(order), np.int64)
+        inputs = by_gate(self.weights["inputs"])
         held: list[tuple] = []
         rows = 0
         live = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
         for t, n in enumerate(live.tolist()):
-            state = self.step(state[:n], before[:n])[0]
+            state = self.step(state[:n], before[:n], inputs)[0]
             before = places[starts[:n] + t]
             held.append((state, before))
             rows += n
@@ -229,11 +245,12 @@ class RecurrentModel:
         """Gradients over one window of STEPS x STREAMS places, and the
         state after it. ``before``: the place ahead of each."""
         w = self.weights
+        inputs = by_gate(w["inputs"])
         kept, states = [], []
         for t in range(len(places)):
             # A document's end closes it: the next one starts without a state.
-            fresh = (state * (before[t] != self.end)[:, None]).astype(np.float32)
-            state, *parts = self.step(fresh, before[t])
+            fresh = (state * (before[t] != self.end)[:, None]).astype(np.float32, copy=False)
+            state, *parts = self.step(fresh, before[t], inputs)
             kept.append((fresh, *parts))
             states.append(state)
         h, flat = np.concatenate(states), places.ravel()
@@ -241,38 +258,38 @@ class RecurrentModel:
         kind, word = np.divmod(flat, CLASS_WORDS)
         grads = {name: np.zeros_like(x) for name, x in w.items()}
         back, grads["classes"], grads["class_bias"] = choice_gradients(h, w["classes"], w["class_bias"], kind)
-        order = np.argsort(kind, kind="stable")
+        order = np.argsort(kind.astype(np.int16), kind="stable")  # short numbers are sorted by radix
         cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        by_class, word, of_states = h[order], word[order], np.empty_like(h)
+        by_class, word, of_states = h.take(order, axis=0), word[order], np.empty_like(h)
         for k in np.flatnonzero(np.diff(cuts)):
             mine = slice(cuts[k], cuts[k + 1])
             of_states[mine], grads["words"][k], grads["word_bias"][k] = choice_gradients(
                 by_class[mine], w["words"][k], w["word_bias"][k], word[mine])
         back[order] += of_states
         back = back.reshape(len(places), -1, STATE)
-        # What does not depend on later steps is worked out for all steps at once.
-        fresh, reset, keep, new, own = (np.stack(part) for part in zip(*kept))
-        to_new = (1 - keep) * (1 - new * new)
-        to_keep = (fresh - new) * keep * (1 - keep)
-        to_reset = own * reset * (1 - reset)
         open_ = (before != self.end).astype(h.dtype)[:, :, None]
         later = np.zeros_like(state)
-        gates = np.empty((*places.shape, 3 * STATE), h.dtype)
-        through = np.empty_like(gates)
+        through = np.empty((*places.shape, 3 * STATE), h.dtype)
+        of_new = np.empty_like(back)
         for t in range(len(places) - 1, -1, -1):
-            d = back[t] + later
-            d_new = d * to_new[t]
-            gates[t, :, :STATE] = d_new * to_reset[t]
-            gates[t, :, STATE : 2 * STATE] = d * to_keep[t]
-            gates[t, :, 2 * STATE :] = d_new
-            through[t, :, : 2 * STATE] = gates[t, :, : 2 * STATE]
-            through[t, :, 2 * STATE :] = d_new * reset[t]
-            later = (d * keep[t] + through[t] @ w["states"].T) * open_[t]
-        grads["states"] = fresh.reshape(-1, STATE).T @ through.reshape(-1, 3 * STATE)
-        used, inverse = np.unique(before.ravel(), return_inverse=True)
-        order = np.argsort(inverse, kind="stable")
-        firsts = np.searchsorted(inverse[order], np.arange(len(used)))
-        grads["inputs"][used] = np.add.reduceat(gates.reshape(-1, 3 * STATE)[order], firsts, axis=0)
+            fresh, reset, keep, new, own = kept[t]
+            later += back[t]
+            d_new = np.multiply(later, (1 - keep) * (1 - new * new), out=of_new[t])
+            through[t, :, :STATE] = d_new * (own * reset * (1 - reset))
+            through[t, :, STATE : 2 * STATE] = later * ((fresh - new) * keep * (1 - keep))
+            through[t, :, 2 * STATE :] = d_new * reset
+            later *= keep
+            later += through[t] @ w["states"].T
+            later *= open_[t]
+        through = through.reshape(-1, 3 * STATE)
+        grads["states"] = np.concatenate([k[0] for k in kept]).T @ through
+        used = before.ravel().astype(np.int16)
+        order = np.argsort(used, kind="stable")
+        used = used[order]
+        firsts = np.flatnonzero(np.diff(used, prepend=-1))
+        gates = through.take(order, axis=0)
+        gates[:, 2 * STATE :] = of_new.reshape(-1, STATE).take(order, axis=0)
+        grads["inputs"][used[firsts]] = np.add.reduceat(gates, firsts, axis=0)
         return {name: g / n for name, g in grads.items()}, state
 
     end = 0
