@@ -42,6 +42,7 @@ BLOCK = 1 << 13
 SOFTMAX_ROWS = 1 << 15
 CACHED_ROWS = 2048  # keeps the rows of scores worked on at once small
 MOST_LOGIT = 80.0
+ONES = np.ones(CACHED_ROWS, np.float32)  # a product with them is a quick sum
 
 
 def tokens(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +125,10 @@ def logits(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndar
     """Scores of all choices for each state, within what exp can take."""
     x = states @ weights
     x += bias
-    return np.clip(x, -MOST_LOGIT, MOST_LOGIT, out=x)
+    # No part of a state is beyond 1, which bounds the scores.
+    if not (ONES[: len(weights)] @ np.abs(weights) + np.abs(bias)).max() < MOST_LOGIT:
+        np.clip(x, -MOST_LOGIT, MOST_LOGIT, out=x)
+    return x
 
 
 def log_chance(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray) -> np.ndarray:
@@ -133,22 +137,22 @@ def log_chance(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice
     for at in range(0, len(states), CACHED_ROWS):
         x = logits(states[at : at + CACHED_ROWS], weights, bias)
         own = x[np.arange(len(x)), choice[at : at + CACHED_ROWS]]
-        out[at : at + CACHED_ROWS] = own - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
+        out[at : at + CACHED_ROWS] = own - np.log(np.exp(x, out=x) @ ONES[: x.shape[1]])
     return out
 
 
 def choice_gradients(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Gradients of the choices' log loss for states, weights and bias."""
-    of_states, of_weights, of_bias = np.empty_like(states), np.zeros_like(weights), np.zeros_like(bias)
+    of_states, of_weights, of_bias = np.empty_like(states), np.zeros(weights.shape, weights.dtype), np.zeros(bias.shape, bias.dtype)
     for at in range(0, len(states), CACHED_ROWS):
         own = states[at : at + CACHED_ROWS]
         error = logits(own, weights, bias)
         np.exp(error, out=error)
-        error /= (error @ np.ones(error.shape[1], error.dtype))[:, None]
-        error[np.arange(len(own)), choice[at : at + CACHED_ROWS]] -= 1
+        error /= (error @ ONES[: error.shape[1]])[:, None]
+        error.reshape(-1)[np.arange(0, error.size, error.shape[1]) + choice[at : at + CACHED_ROWS]] -= 1
         of_states[at : at + CACHED_ROWS] = error @ weights.T
         of_weights += own.T @ error
-        of_bias += np.ones(len(own), error.dtype) @ error
+        of_bias += ONES[: len(own)] @ error
     return of_states, of_weights, of_bias
 
 
